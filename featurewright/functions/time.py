@@ -70,7 +70,7 @@ def date_of_epoch_seconds(secs) -> Column:
 
 
 def month_id_of_date(d: Column) -> Column:
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def month_id(ts) -> Column:
