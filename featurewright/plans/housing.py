@@ -17,3 +17,146 @@ def housing_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = Standardizer.fit(blocks, FEATURES)
     write_text(spark, f"{run_dir(spark, 'housing_standardize')}/standardizer.json", scaler.to_json())
     return scaler.transform(blocks, FEATURES).select("block_id", *FEATURES, TARGET)
+
+
+NETWORK_SIZES = (8, 20, 20, 1)
+SPLIT_SEED = 42
+
+
+def housing_splits(spark: SparkSession, data_dir: str):
+    """Complete rows split 64/16/20 by block id into train, validation and test,
+    features standardized with train statistics."""
+    from pyspark.sql import functions as F
+
+    from featurewright.operators.sampling import hash_split
+
+    blocks = read_table(spark, data_dir, "housing_blocks")
+    complete = blocks.where(F.greatest(*[F.isnan(c) | F.col(c).isNull() for c in FEATURES + (TARGET,)]) == F.lit(False))
+    rows = hash_split(complete, ["block_id"], [0.64, 0.16, 0.2], ["train", "validation", "test"], SPLIT_SEED)
+    scaler = Standardizer.fit(rows.where(F.col("split") == "train"), FEATURES)
+    return scaler.transform(rows, FEATURES).select("block_id", *FEATURES, TARGET, "split"), scaler
+
+
+def train_network(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    sizes=NETWORK_SIZES,
+    optimizer: str = "Adam",
+    learning_rate: float = 0.001,
+    epochs: int = 35,
+    patience: int = 3,
+    batch_size: int = 32,
+    seed: int = 0,
+):
+    """Train with early stopping on training loss; keep the weights with the best validation loss.
+
+    Logs per-epoch metrics and saves the best checkpoint; returns it.
+    """
+    from featurewright.models.network import Network, evaluate, train_epoch
+    from featurewright.models.tracking import RunLog
+
+    train = rows.where("split = 'train'")
+    net = Network.init(sizes, seed)
+    best, best_val, best_train, stale = net, float("inf"), float("inf"), 0
+    runs = RunLog(spark, f"{root}/tracking")
+    run_id = runs.new_run_id()
+    history = []
+    for epoch in range(epochs):
+        net = train_epoch(train, FEATURES, TARGET, net, optimizer, learning_rate, batch_size, seed + epoch)
+        scores = evaluate(rows.where("split != 'test'"), FEATURES, TARGET, "split", net)
+        train_mse, val_mse = scores["train"][1], scores.get("validation", (0, float("inf")))[1]
+        history.append({"epoch": epoch, "loss": train_mse, "val_loss": val_mse})
+        if val_mse < best_val:
+            best, best_val = net, val_mse
+        if train_mse < best_train - 1e-12:
+            best_train, stale = train_mse, 0
+        else:
+            stale += 1
+            if stale >= patience:
+                break
+    write_text(spark, f"{runs.artifact_dir(run_id)}/best_checkpoint.json", best.to_json())
+    for h in history:
+        runs.log(f"{run_id}-epoch{h['epoch']}", metrics=h, parent_run_id=run_id, tags={"run_name": "epoch"})
+    runs.log(run_id, params={"sizes": list(sizes), "optimizer": optimizer, "learning_rate": learning_rate},
+             metrics={"best_val_loss": best_val}, tags={"model_family": "dense_relu"})
+    return best, best_val
+
+
+def housing_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ReLU regressor (8-20-20-1) trained data-parallel; MSE and RMSE per split."""
+    root = run_dir(spark, "housing_network_train")
+    rows, _ = housing_splits(spark, data_dir)
+    rows = rows.cache()
+    best, _ = train_network(spark, rows, root)
+    from featurewright.models.network import evaluate
+
+    scores = evaluate(rows, FEATURES, TARGET, "split", best)
+    rows.unpersist()
+    out = [(s, scores[s][0], scores[s][1], scores[s][1] ** 0.5) for s in ("train", "validation", "test") if s in scores]
+    return spark.createDataFrame(out, "split string, rows bigint, mse double, rmse double")
+
+
+SWEEP_TRIALS = 30
+SWEEP_EPOCHS = 10
+SWEEP_SEED = 123
+SWEEP_PARALLELISM = 8
+
+
+def sample_network_space(trials: int, seed: int) -> list[dict]:
+    """Seeded draws: two hidden widths uniform in [10, 30], learning rate exp(U[-5, 0]), optimizer."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    out = []
+    for t in range(trials):
+        out.append(
+            {
+                "trial": t + 1,
+                "dense_l1": int(rng.integers(10, 31)),
+                "dense_l2": int(rng.integers(10, 31)),
+                "learning_rate": float(np.exp(rng.uniform(-5.0, 0.0))),
+                "optimizer": str(rng.choice(["Adadelta", "Adam"])),
+            }
+        )
+    return out
+
+
+def housing_network_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30 seeded trials of 10 epochs over widths, learning rate and optimizer; best validation loss."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from featurewright.models.tracking import RunLog
+
+    root = run_dir(spark, "housing_network_sweep")
+    rows, _ = housing_splits(spark, data_dir)
+    rows = rows.cache()
+    rows.count()
+    trials = sample_network_space(SWEEP_TRIALS, SWEEP_SEED)
+    parent = RunLog.new_run_id()
+
+    def run(p):
+        try:
+            _, val = train_network(
+                spark, rows, f"{root}/trial{p['trial']}", sizes=(8, p["dense_l1"], p["dense_l2"], 1),
+                optimizer=p["optimizer"], learning_rate=p["learning_rate"], epochs=SWEEP_EPOCHS,
+                patience=SWEEP_EPOCHS, seed=p["trial"],
+            )
+            return {**p, "status": "ok", "val_loss": float(val)}
+        except Exception:  # a failed trial is reported, the sweep goes on
+            return {**p, "status": "fail", "val_loss": None}
+
+    with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
+        results = list(pool.map(run, trials))
+    rows.unpersist()
+    runs = RunLog(spark, f"{root}/tracking")
+    for r in results:
+        runs.log(f"{parent}-{r['trial']}", params={k: r[k] for k in ("dense_l1", "dense_l2", "learning_rate", "optimizer")},
+                 metrics={"val_loss": r["val_loss"]}, parent_run_id=parent, status="FINISHED" if r["status"] == "ok" else "FAILED")
+    ok = [r for r in results if r["val_loss"] is not None]
+    best = min(ok, key=lambda r: (r["val_loss"], r["trial"]))["trial"] if ok else None
+    return spark.createDataFrame(
+        [(r["trial"], r["dense_l1"], r["dense_l2"], r["learning_rate"], r["optimizer"], r["status"], r["val_loss"],
+          1 if r["trial"] == best else 0) for r in results],
+        "trial int, dense_l1 int, dense_l2 int, learning_rate double, optimizer string, status string, val_loss double, best int",
+    )

@@ -72,3 +72,10 @@ def test_unseen_category_gives_zero_indicator(spark):
     vals = {r.feature: r.value for r in enc.transform_long(test, "_c0").collect()}
     # share 0.5 each: an unseen value sits one standard deviation below both means
     assert vals == {"c=a": -1.0, "c=b": -1.0}
+
+
+def test_feature_plan_roles(spark, sf001):
+    roles = {r.column: r.role for r in players.player_feature_plan(spark, sf001).collect()}
+    assert roles["POSITION"] == "dropped" and roles["_c0"] == "dropped"
+    assert roles["AGE"] == "numeric" and roles["PTS"] == "numeric"
+    assert roles["SEASON"] == "one_hot"
