@@ -79,3 +79,25 @@ def test_feature_plan_roles(spark, sf001):
     assert roles["POSITION"] == "dropped" and roles["_c0"] == "dropped"
     assert roles["AGE"] == "numeric" and roles["PTS"] == "numeric"
     assert roles["SEASON"] == "one_hot"
+
+
+def test_linear_shapley_sums_to_logit_difference(spark):
+    import numpy as np
+
+    train = spark.createDataFrame([("1", 1.0, "a"), ("2", 3.0, "b"), ("3", 5.0, "a")], "_c0 string, x double, c string")
+    enc = TabularEncoder.fit(train, ["x"], ["c"])
+    w = np.array([[0.5, 1.0, -2.0], [-1.0, 0.25, 0.0]])
+    out = players.linear_shapley(enc, w, ["k0", "k1"], train, train, "_c0").collect()
+    pdf = train.toPandas()
+    m = enc.matrix(pdf)
+    for i, key in enumerate(pdf["_c0"]):
+        for k, cls in enumerate(["k0", "k1"]):
+            total = sum(r.shap for r in out if r._c0 == key and r["class"] == cls)
+            assert abs(total - (m[i] - m.mean(axis=0)) @ w[k]) < 1e-9
+
+
+def test_shapley_job_shape(spark, sf001):
+    df = players.player_shapley_explain(spark, sf001)
+    n_rows = players.player_stratified_split(spark, sf001).count()
+    classes = players.player_stratified_split(spark, sf001).where("split = 'train'").select("POSITION").distinct().count()
+    assert df.count() == n_rows * len(players.NUMERIC_FEATURES + players.CATEGORICAL_FEATURES) * classes
