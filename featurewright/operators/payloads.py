@@ -100,7 +100,8 @@ def validate_records(parsed: DataFrame, signature: Sequence[tuple[str, str]]) ->
         F.count(F.when(~F.col("_present"), 1)).alias("requests_missing")
     )
     records = ok.select(F.explode("_records").alias("_vals"))
-    total = records.count()
+    # Every record holds one cell per signature column, so the cell count of a
+    # column is the record count.
     cells = records.select(F.posexplode("_vals").alias("_i", "_v"))
     v = F.col("_v")
     whole = F.try_variant_get(v, "$", "double")
@@ -109,6 +110,7 @@ def validate_records(parsed: DataFrame, signature: Sequence[tuple[str, str]]) ->
         cond = is_number(v) & (whole == F.floor(whole)) if t in ("int", "integer", "bigint", "long") else is_number(v)
         fit_expr = F.when(F.col("_i") == i, cond).otherwise(fit_expr)
     per_cell = cells.groupBy("_i").agg(
+        F.count(F.lit(1)).alias("records"),
         F.count(F.when(is_json_null(v), 1)).alias("null_values"),
         F.count(F.when(v.isNotNull() & ~is_json_null(v) & ~fit_expr, 1)).alias("bad_values"),
     )
@@ -119,7 +121,7 @@ def validate_records(parsed: DataFrame, signature: Sequence[tuple[str, str]]) ->
     return out.orderBy("_i").select(
         "column",
         "type",
-        F.lit(total).cast("long").alias("records"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("requests_missing", F.lit(0)).cast("long").alias("requests_missing"),
         F.coalesce("null_values", F.lit(0)).cast("long").alias("null_values"),
         F.coalesce("bad_values", F.lit(0)).cast("long").alias("bad_values"),
