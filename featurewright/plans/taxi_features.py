@@ -75,8 +75,8 @@ def create_dropoff_table(spark: SparkSession, root: str, features: DataFrame) ->
     )
 
 
-# The reference job's bounds are half-open and end on the last day of each month
-# at 00:00, so the final day of January and February is not included.
+# Batch bounds are half-open and end on the last day of each month at 00:00,
+# so the final day of January and February is not included.
 JANUARY = ("2016-01-01", "2016-01-31")
 FEBRUARY = ("2016-02-01", "2016-02-29")
 MARCH_WHOLE = ("2016-03-01", "2016-04-01")
@@ -226,7 +226,7 @@ def _training_set_job(spark: SparkSession, data_dir: str, job: str, direction: s
 def fare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trip with window features looked up at its times rounded **up**.
 
-    Rounding up reproduces the reference workflow: the looked-up window may hold
+    Rounding up is the workflow's original keying: the looked-up window may hold
     the trip itself (see ``fare_training_set_floor`` for the leak-free form).
     """
     return _training_set_job(spark, data_dir, "fare_training_set", "up")
