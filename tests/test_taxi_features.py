@@ -132,3 +132,19 @@ def test_daily_refresh_fails_without_table(spark, sf001, tmp_path):
     with pytest.raises(FileNotFoundError):
         tf.refresh_pickup_day(spark, sf001, str(tmp_path / "missing"), "2016-02-15")
     assert tf.main(["daily-refresh", "--data-dir", sf001, "--table", str(tmp_path / "missing"), "--run-date", "2016-02-15"]) == 1
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        ("pickup_feature_table_build", "pickup_window_features_january"),
+        ("dropoff_feature_table_build", "dropoff_window_counts_january"),
+        ("pickup_feature_overwrite", "pickup_window_features_march_overwrite"),
+        ("pickup_feature_daily_refresh", "pickup_window_features_refreshed_day"),
+        ("fare_training_set", "fare_training_rows_rounded_up"),
+        ("fare_training_set_floor", "fare_training_rows_rounded_down"),
+        ("weekend_ride_totals", "weekend_ride_totals"),
+    ],
+)
+def test_feature_jobs_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(getattr(tf, job)(spark, odd), reference_sql(sql), odd)
