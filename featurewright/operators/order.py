@@ -28,20 +28,41 @@ def _n_buckets(spark: SparkSession, n: int | None) -> int:
     return n or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def bucket_of(key: Column, bounds: Sequence[float]) -> Column:
-    """Index of the range bucket of ``key``: the number of bounds <= key (NULL -> 0)."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= key.cast("double"))), F.lit(0))
+def pair_bounds(df: DataFrame, key: str, tie: str | None, n: int) -> list[tuple[float, float]]:
+    """Lexicographic ``(key, tie)`` bucket bounds.
 
-
-def range_bounds(df: DataFrame, key: str, n: int) -> list[float]:
+    Bounds come from quantiles of ``key``.  A key value that fills more than one
+    bucket (it repeats among the quantiles) is split further by quantiles of
+    the ``tie`` column among its own rows, so one heavy value never lands in a
+    single bucket.
+    """
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(key, probs, 1.0 / (4 * n))
-    return sorted(set(bounds))
+    raw = df.approxQuantile(key, probs, 1.0 / (4 * n))
+    pairs = {(float(b), float("-inf")) for b in raw}
+    if tie is not None:
+        counts: dict[float, int] = {}
+        for b in raw:
+            counts[b] = counts.get(b, 0) + 1
+        for value, k in counts.items():
+            if k < 2:
+                continue
+            sub = df.where(F.col(key) == F.lit(value)).approxQuantile(tie, [i / (k + 1) for i in range(1, k + 1)], 1.0 / (4 * (k + 1)))
+            pairs |= {(float(value), float(t)) for t in sub}
+    return sorted(pairs)
+
+
+def bucket_of_pair(key: Column, tie: Column | None, bounds: Sequence[tuple[float, float]]) -> Column:
+    """Number of ``(a, c)`` bounds with ``(key, tie) >= (a, c)`` lexicographically."""
+    if not bounds:
+        return F.lit(0)
+    k = key.cast("double")
+    t = tie.cast("double") if tie is not None else F.lit(0.0)
+    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(c).alias("c")) for a, c in bounds])
+    return F.coalesce(
+        F.size(F.filter(arr, lambda b: (k > b["a"]) | ((k == b["a"]) & (t >= b["c"])))), F.lit(0)
+    )
 
 
 def _offsets(sizes: dict[int, float]) -> Column:
@@ -64,12 +85,15 @@ def global_position(
     """Add ``position``: 0-based place of each row in ``order_by`` order over the whole table.
 
     ``bucket_key`` is a numeric column that is the leading sort key (or
-    monotone in it).  ``order_by`` must be a total order (end with a unique key).
-    ``df`` should be materialized: it is read three times.
+    monotone in it).  ``order_by`` must be a total order (end with a unique key);
+    when its second column is numeric, a heavily repeated leading value is
+    split into several buckets by it.  ``df`` should be materialized: it is
+    read more than once.
     """
     n = _n_buckets(spark, n_buckets)
-    bounds = range_bounds(df, bucket_key, n)
-    b = df.withColumn("_bucket", bucket_of(F.col(bucket_key), bounds))
+    tie = order_by[1] if len(order_by) > 1 and order_by[0] == bucket_key else None
+    bounds = pair_bounds(df, bucket_key, tie, n)
+    b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds))
     sizes = {r["_bucket"]: float(r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
     w = Window.partitionBy("_bucket").orderBy(*order_by)
     return (
@@ -93,8 +117,11 @@ def global_running_sum(
     With ``position`` also adds the 1-based place of each row.
     """
     n = _n_buckets(spark, n_buckets)
-    bounds = range_bounds(df, bucket_key, n)
-    b = df.withColumn("_bucket", bucket_of(F.col(bucket_key), bounds)).withColumn("_v", value)
+    tie = order_by[1] if len(order_by) > 1 and order_by[0] == bucket_key else None
+    bounds = pair_bounds(df, bucket_key, tie, n)
+    b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds)).withColumn(
+        "_v", value
+    )
     stats = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s")).collect()
     counts = {r["_bucket"]: float(r["n"]) for r in stats}
     sums = {r["_bucket"]: float(r["s"] or 0.0) for r in stats}

@@ -116,3 +116,17 @@ def test_monthly_ranges_clamp_to_month_end():
     rs = tr.monthly_ranges(dt.date(2016, 1, 1), dt.date(2016, 1, 31), 12)
     assert rs[1] == (dt.date(2016, 2, 1), dt.date(2016, 2, 29))
     assert rs[3] == (dt.date(2016, 4, 1), dt.date(2016, 4, 30))
+
+
+def test_heavy_leading_value_is_split_across_buckets(spark):
+    from featurewright.operators.order import bucket_of_pair, global_position, pair_bounds
+
+    # A third of the rows share one leading key; the tie key tells them apart.
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    bounds = pair_bounds(df, "k", "t", 8)
+    sizes = df.groupBy(bucket_of_pair(F.col("k"), F.col("t"), bounds).alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) < 1000
+    pos = global_position(spark, df, ["k", "t"], "k", n_buckets=8).collect()
+    expect = {kt: i for i, kt in enumerate(sorted(rows))}
+    assert all(expect[(r.k, r.t)] == r.position for r in pos)
