@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from featurewright.session import run_dir
 
@@ -24,6 +25,13 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _numeric_tie(df: DataFrame, order_by: Sequence[str], bucket_key: str) -> str | None:
+    """The second sort column, when the first is ``bucket_key`` and the second is numeric."""
+    if len(order_by) > 1 and order_by[0] == bucket_key and isinstance(df.schema[order_by[1]].dataType, NumericType):
+        return order_by[1]
+    return None
+
+
 def _n_buckets(spark: SparkSession, n: int | None) -> int:
     return n or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -91,7 +99,7 @@ def global_position(
     read more than once.
     """
     n = _n_buckets(spark, n_buckets)
-    tie = order_by[1] if len(order_by) > 1 and order_by[0] == bucket_key else None
+    tie = _numeric_tie(df, order_by, bucket_key)
     bounds = pair_bounds(df, bucket_key, tie, n)
     b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds))
     sizes = {r["_bucket"]: float(r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -117,7 +125,7 @@ def global_running_sum(
     With ``position`` also adds the 1-based place of each row.
     """
     n = _n_buckets(spark, n_buckets)
-    tie = order_by[1] if len(order_by) > 1 and order_by[0] == bucket_key else None
+    tie = _numeric_tie(df, order_by, bucket_key)
     bounds = pair_bounds(df, bucket_key, tie, n)
     b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds)).withColumn(
         "_v", value
