@@ -66,11 +66,7 @@ PAYMENT_TYPES = {"credit": "credit", "cash": "cash", "no charge": "no_charge", "
 def payment_summary_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean tip per payment type, transposed: metrics as rows."""
     trips = trips_once(spark, data_dir, ["payment_type", "fare_amount", "tip_amount"])
-    norm = F.lower(F.trim(F.col("payment_type")))
-    kind = F.coalesce(
-        *[F.when(norm == F.lit(k), F.lit(v)) for k, v in PAYMENT_TYPES.items()], F.lit("other")
-    )
-    per_type = trips.groupBy(kind.alias("kind")).agg(
+    per_type = trips.groupBy(payment_kind().alias("kind")).agg(
         F.count(F.lit(1)).cast("double").alias("trips"),
         F.avg(present("fare_amount")).alias("avg_fare"),
         F.avg(present("tip_amount")).alias("avg_tip"),
@@ -455,3 +451,32 @@ def trip_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse re-deliveries, validate each trip, write clean and quarantined trips."""
     root = run_dir(spark, "trip_ingest_quarantine")
     return ingest_trips(spark, read_trips(spark, data_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checked")
+
+
+def payment_kind(col: str = "payment_type"):
+    """Payment type trimmed and lower-cased; anything but the four known kinds is 'other'."""
+    norm = F.lower(F.trim(F.col(col)))
+    return F.coalesce(*[F.when(norm == F.lit(k), F.lit(v)) for k, v in PAYMENT_TYPES.items()], F.lit("other"))
+
+
+def trip_daily_payment_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data behind a stacked area chart: per UTC pickup date and payment kind, the
+    total fare and its running stack (kinds stacked in a fixed order)."""
+    trips = trips_once(spark, data_dir, ["tpep_pickup_datetime", "payment_type", "fare_amount"])
+    fare = present("fare_amount")
+    daily = trips.where(fare.isNotNull()).groupBy(
+        utc_date("tpep_pickup_datetime").alias("pickup_date"), payment_kind().alias("kind")
+    ).agg(F.sum("fare_amount").alias("total_fare"), F.count(F.lit(1)).alias("trips"))
+    order = list(PAYMENT_TYPES.values()) + ["other"]
+    rank = F.coalesce(*[F.when(F.col("kind") == F.lit(k), F.lit(i)) for i, k in enumerate(order)])
+    # One window per date: at most five rows each.
+    w = Window.partitionBy("pickup_date").orderBy(rank).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("pickup_date", "kind", "total_fare", "trips", F.sum("total_fare").over(w).alias("stacked_fare"))
+
+
+def trip_fare_distance_scatter(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 123) -> DataFrame:
+    """Data behind a scatter plot: a seeded sample of at most ``n`` distinct trips with
+    both distance and fare present."""
+    trips = trips_once(spark, data_dir, ["trip_distance", "fare_amount"])
+    both = trips.where(present("trip_distance").isNotNull() & present("fare_amount").isNotNull())
+    return seeded_sample(both, "trip_id", n, seed).select("trip_id", "trip_distance", "fare_amount")

@@ -130,3 +130,15 @@ def test_heavy_leading_value_is_split_across_buckets(spark):
     pos = global_position(spark, df, ["k", "t"], "k", n_buckets=8).collect()
     expect = {kt: i for i, kt in enumerate(sorted(rows))}
     assert all(expect[(r.k, r.t)] == r.position for r in pos)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_payment_area_matches_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(tr.trip_daily_payment_area(spark, d), reference_sql("daily_payment_area"), d)
+
+
+def test_scatter_sample_is_bounded_and_complete(spark, sf001):
+    rows = tr.trip_fare_distance_scatter(spark, sf001).collect()
+    assert len(rows) == 1000 == len({r.trip_id for r in rows})
+    assert all(r.trip_distance == r.trip_distance and r.fare_amount == r.fare_amount for r in rows)
