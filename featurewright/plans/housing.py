@@ -105,58 +105,43 @@ SWEEP_PARALLELISM = 8
 
 def sample_network_space(trials: int, seed: int) -> list[dict]:
     """Seeded draws: two hidden widths uniform in [10, 30], learning rate exp(U[-5, 0]), optimizer."""
-    import numpy as np
-
-    rng = np.random.default_rng(seed)
-    out = []
-    for t in range(trials):
-        out.append(
-            {
-                "trial": t + 1,
-                "dense_l1": int(rng.integers(10, 31)),
-                "dense_l2": int(rng.integers(10, 31)),
-                "learning_rate": float(np.exp(rng.uniform(-5.0, 0.0))),
-                "optimizer": str(rng.choice(["Adadelta", "Adam"])),
-            }
-        )
-    return out
+    from featurewright.models.tuning import Choice, ExpUniform, IntUniform, draw_trials
+
+    space = {
+        "dense_l1": IntUniform(10, 30),
+        "dense_l2": IntUniform(10, 30),
+        "learning_rate": ExpUniform(-5.0, 0.0),
+        "optimizer": Choice(("Adadelta", "Adam")),
+    }
+    return draw_trials(space, trials, seed)
 
 
 def housing_network_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 seeded trials of 10 epochs over widths, learning rate and optimizer; best validation loss."""
-    from concurrent.futures import ThreadPoolExecutor
-
     from featurewright.models.tracking import RunLog
+    from featurewright.models.tuning import mark_best, run_sweep
 
     root = run_dir(spark, "housing_network_sweep")
     rows, _ = housing_splits(spark, data_dir)
     rows = rows.cache()
     rows.count()
-    trials = sample_network_space(SWEEP_TRIALS, SWEEP_SEED)
-    parent = RunLog.new_run_id()
-
-    def run(p):
-        try:
-            _, val = train_network(
-                spark, rows, f"{root}/trial{p['trial']}", sizes=(8, p["dense_l1"], p["dense_l2"], 1),
-                optimizer=p["optimizer"], learning_rate=p["learning_rate"], epochs=SWEEP_EPOCHS,
-                patience=SWEEP_EPOCHS, seed=p["trial"],
-            )
-            return {**p, "status": "ok", "val_loss": float(val)}
-        except Exception:  # a failed trial is reported, the sweep goes on
-            return {**p, "status": "fail", "val_loss": None}
-
-    with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
-        results = list(pool.map(run, trials))
+
+    def objective(p: dict) -> dict:
+        _, val = train_network(
+            spark, rows, f"{root}/trial{p['trial']}", sizes=(8, p["dense_l1"], p["dense_l2"], 1),
+            optimizer=p["optimizer"], learning_rate=p["learning_rate"], epochs=SWEEP_EPOCHS,
+            patience=SWEEP_EPOCHS, seed=p["trial"],
+        )
+        return {"loss": float(val), "val_loss": float(val)}
+
+    results = run_sweep(
+        sample_network_space(SWEEP_TRIALS, SWEEP_SEED), objective, SWEEP_PARALLELISM,
+        RunLog(spark, f"{root}/tracking"), RunLog.new_run_id(),
+    )
+    results = mark_best(results, "loss", maximize=False)
     rows.unpersist()
-    runs = RunLog(spark, f"{root}/tracking")
-    for r in results:
-        runs.log(f"{parent}-{r['trial']}", params={k: r[k] for k in ("dense_l1", "dense_l2", "learning_rate", "optimizer")},
-                 metrics={"val_loss": r["val_loss"]}, parent_run_id=parent, status="FINISHED" if r["status"] == "ok" else "FAILED")
-    ok = [r for r in results if r["val_loss"] is not None]
-    best = min(ok, key=lambda r: (r["val_loss"], r["trial"]))["trial"] if ok else None
     return spark.createDataFrame(
-        [(r["trial"], r["dense_l1"], r["dense_l2"], r["learning_rate"], r["optimizer"], r["status"], r["val_loss"],
-          1 if r["trial"] == best else 0) for r in results],
+        [(r["trial"], r["dense_l1"], r["dense_l2"], r["learning_rate"], r["optimizer"], r["status"], r.get("val_loss"),
+          r["best"]) for r in results],
         "trial int, dense_l1 int, dense_l2 int, learning_rate double, optimizer string, status string, val_loss double, best int",
     )
