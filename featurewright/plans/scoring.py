@@ -23,19 +23,29 @@ def input_signature(prepared: DataFrame) -> list[tuple[str, str]]:
     return [(f, prepared.schema[f].dataType.simpleString()) for f in FEATURES]
 
 
-def decode_scoring_log(spark: SparkSession, requests: DataFrame, quarantine_path: str) -> DataFrame:
-    """Records of decodable requests; undecodable ones are written to ``quarantine_path``."""
-    parsed = parse_payloads(requests, "payload", FEATURES)
-    undecodable(parsed, ["request_id", "payload"]).write.mode("overwrite").parquet(quarantine_path)
-    return decode_records(parsed, FEATURES, ["request_id", "received_at"]).select(
-        "request_id", "record", "received_at", *FEATURES, "bad_values"
-    )
+def decode_scoring_log(spark: SparkSession, requests: DataFrame, quarantine_path: str, records_path: str) -> DataFrame:
+    """Write decoded records to ``records_path`` and undecodable requests to ``quarantine_path``.
+
+    Payloads are parsed once; the parsed requests are kept in memory for the
+    two writes.  Returns the records read back.
+    """
+    parsed = parse_payloads(requests, "payload", FEATURES).persist()
+    try:
+        undecodable(parsed, ["request_id", "payload"]).write.mode("overwrite").parquet(quarantine_path)
+        records = decode_records(parsed, FEATURES, ["request_id", "received_at"]).select(
+            "request_id", "record", "received_at", *FEATURES, "bad_values"
+        )
+        records.write.mode("overwrite").parquet(records_path)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(records_path)
 
 
 def scoring_request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged wine scoring requests decoded to one typed row per record."""
-    quarantine = f"{run_dir(spark, 'scoring_request_decode')}/quarantine"
-    return decode_scoring_log(spark, read_table(spark, data_dir, "scoring_requests"), quarantine)
+    root = run_dir(spark, "scoring_request_decode")
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return decode_scoring_log(spark, requests, f"{root}/quarantine", f"{root}/records")
 
 
 def scoring_input_validate(spark: SparkSession, data_dir: str) -> DataFrame:
