@@ -45,11 +45,13 @@ def stratified_split(
 
     Rows are ranked within their class by a seeded hash of ``key`` (ties by
     key); the rank comes from a grouped prefix count, so no class is ranked in
-    a single task.  Rows with a NULL label are dropped.
+    a single task.  ``key`` must be unique.  Rows with a NULL label are dropped.
     """
-    rows = df.where(F.col(label).isNotNull()).withColumn("_h", unit_hash(seed, key))
-    ranked = grouped_prefix_sums(rows, [label], "_h", ["_h", key], {"_rank": F.lit(1)})
-    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    labeled = df.where(F.col(label).isNotNull())
+    # Rank on (key, label) only, so wide rows are shuffled once, by the final join.
+    keys = labeled.select(key, label).withColumn("_h", unit_hash(seed, key))
+    ranked = grouped_prefix_sums(keys, [label], "_h", ["_h", key], {"_rank": F.lit(1)})
+    sizes = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     joined = ranked.join(sizes, label, "inner")
     expr: Column = F.lit(names[-1])
     cum = F.lit(0)
@@ -59,4 +61,5 @@ def stratified_split(
         bounds.append(cum)
     for bound, name in reversed(list(zip(bounds, names[:-1]))):
         expr = F.when(F.col("_rank_before") < bound, F.lit(name)).otherwise(expr)
-    return joined.withColumn(out, expr).drop("_h", "_rank_before", "_n")
+    assigned = joined.select(key, expr.alias(out))
+    return labeled.join(assigned, key, "inner")
