@@ -18,7 +18,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 from featurewright.functions.hashing import unit_hash
 from featurewright.functions.numbers import present
 from featurewright.functions.time import (
-    MICROS_PER_MINUTE,
     ceil_epoch,
     epoch_micros,
     is_weekend_local,
@@ -30,7 +29,7 @@ from featurewright.operators.dedup import first_delivery
 from featurewright.operators.joins import small_side
 from featurewright.operators.order import global_running_sum, materialize
 from featurewright.operators.quantiles import exact_quantiles
-from featurewright.operators.timeseries import between_time, filter_time_range
+from featurewright.operators.timeseries import between_time
 from featurewright.session import run_dir
 from featurewright.sources.taxi import TAXI_TRIPS_SCHEMA, read_trips, read_zones
 
