@@ -53,10 +53,17 @@ def gbt_classifier_pipeline(features, label, max_iter=100, max_depth=5, seed=0,
     return Pipeline(stages=imputed_assembler(features) + [gbt])
 
 
-def logistic_pipeline(features_col: str, label: str, reg: float, elastic_net: float = 1.0) -> LogisticRegression:
+def logistic_pipeline(
+    features_col: str, label: str, reg: float, elastic_net: float = 1.0, max_iter: int = 100, tol: float = 1e-4
+) -> LogisticRegression:
+    """Multinomial logistic regression on already-standardized features.
+
+    Elastic-net mixing 1 is a pure L1 penalty.  ``max_iter`` and ``tol`` follow
+    the usual solver defaults (100 iterations, tolerance 1e-4).
+    """
     return LogisticRegression(
         featuresCol=features_col, labelCol=label, family="multinomial", regParam=reg,
-        elasticNetParam=elastic_net, standardization=False, maxIter=200,
+        elasticNetParam=elastic_net, standardization=False, maxIter=max_iter, tol=tol,
     )
 
 
