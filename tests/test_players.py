@@ -23,6 +23,7 @@ def test_modes_match_reference_sql(spark, request, which):
 
 
 def test_parse_handles_odd_text(spark):
+    # A stat line made up for the test, with deliberately unparseable cells.
     raw = spark.createDataFrame(
         [("0", "A", "C", " 31 ", "T", "s", *([" 1.5 "] + ["#DIV/0!", "-", "n/a", "", "NaN", None] + ["2"] * 18))],
         ", ".join(["_c0 string", "PLAYER string", "POSITION string", "AGE string", "TEAM string", "SEASON string"] + [f"{c} string" for c in players.STATS]),
@@ -32,6 +33,7 @@ def test_parse_handles_odd_text(spark):
 
 
 def test_read_delimited_keeps_strings(spark, tmp_path):
+    # A small file made up for the test.
     p = tmp_path / "stats.csv"
     p.write_text("_c0;PLAYER;AGE\n0;A; 31\n1;B;x\n")
     df = read_delimited(spark, str(p), sep=";")

@@ -17,6 +17,7 @@ def _decode(spark, payloads):
 
 
 def test_decode_both_forms_and_bad_values(spark):
+    # Requests made up for the test, including deliberately malformed ones.
     payloads = [
         '{"columns": ["b", "a", "zz"], "data": [[1.5, 2, 9], [null, "x", 1]]}',
         '{"inputs": {"a": [1, 2], "b": [3, "4"]}}',
@@ -38,6 +39,7 @@ def test_decode_both_forms_and_bad_values(spark):
 
 
 def test_validate_counts(spark):
+    # Requests made up for the test.
     payloads = ['{"columns": ["a"], "data": [[1.5], [null], ["q"]]}', '{"inputs": {"a": [2], "b": [0.5]}}']
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "request_id long, payload string")
     out = {r.column: r for r in validate_records(parse_payloads(df, "payload", FEATS), [("a", "double"), ("b", "int")]).collect()}
