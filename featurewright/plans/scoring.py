@@ -54,8 +54,14 @@ def scoring_input_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = wine.prepared_wines(spark, data_dir)
     signature = input_signature(prepared)
     spark.createDataFrame(signature, "column string, type string").coalesce(1).write.json(f"{root}/signature")
-    parsed = parse_payloads(read_table(spark, data_dir, "scoring_requests"), "payload", FEATURES)
-    return validate_records(parsed, signature)
+    parsed = parse_payloads(read_table(spark, data_dir, "scoring_requests"), "payload", FEATURES).persist()
+    try:
+        # One row per signature column: parse once for both counting branches.
+        report = validate_records(parsed, signature)
+        rows = report.collect()
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def scoring_payload_encode(spark: SparkSession, data_dir: str) -> DataFrame:
