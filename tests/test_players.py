@@ -103,3 +103,10 @@ def test_shapley_job_shape(spark, sf001):
     n_rows = players.player_stratified_split(spark, sf001).count()
     classes = players.player_stratified_split(spark, sf001).where("split = 'train'").select("POSITION").distinct().count()
     assert df.count() == n_rows * len(players.NUMERIC_FEATURES + players.CATEGORICAL_FEATURES) * classes
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_and_split_match_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(players.player_profile(spark, d), reference_sql("player_column_profile"), d)
+    assert_same_rows(players.player_stratified_split(spark, d), reference_sql("player_position_split"), d)

@@ -142,3 +142,7 @@ def test_scatter_sample_is_bounded_and_complete(spark, sf001):
     rows = tr.trip_fare_distance_scatter(spark, sf001).collect()
     assert len(rows) == 1000 == len({r.trip_id for r in rows})
     assert all(r.trip_distance == r.trip_distance and r.fare_amount == r.fare_amount for r in rows)
+
+
+def test_seeded_sample_matches_reference_sql(spark, sf001):
+    assert_same_rows(tr.trip_seeded_sample(spark, sf001), reference_sql("seeded_trip_sample"), sf001)
