@@ -34,3 +34,9 @@ def test_standardize_small_case(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0), (None, 5.0)], "a double, b double")
     got = Standardizer.fit(df, ["a", "b"]).transform(df).collect()
     assert [(r.a, r.b) for r in got] == [(-1.0, 0.0), (1.0, 0.0), (None, 0.0)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_shard_sizes_match_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(flowers.flower_training_shards(spark, d), reference_sql("flower_shard_sizes"), d)
