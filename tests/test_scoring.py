@@ -1,5 +1,7 @@
 import json
 import math
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,3 +75,13 @@ def test_decode_real_log(spark, sf001):
     assert rows.columns[:3] == ["request_id", "record", "received_at"]
     assert rows.count() > 0
     assert rows.groupBy("request_id", "record").count().where("count > 1").count() == 0
+
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decode_matches_reference_sql(spark, request, which):
+    from featurewright.plans.oracle import reference_sql
+    from tests.compare import assert_same_rows
+
+    d = request.getfixturevalue(which)
+    assert_same_rows(scoring.scoring_request_decode(spark, d), reference_sql("decoded_scoring_records"), d)
