@@ -1,9 +1,8 @@
 import json
 import math
-
-import pytest
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from featurewright.operators.payloads import decode_records, parse_payloads, validate_records
