@@ -84,3 +84,12 @@ def test_decode_matches_reference_sql(spark, request, which):
 
     d = request.getfixturevalue(which)
     assert_same_rows(scoring.scoring_request_decode(spark, d), reference_sql("decoded_scoring_records"), d)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_validation_matches_reference_sql(spark, request, which):
+    from featurewright.plans.oracle import reference_sql
+    from tests.compare import assert_same_rows
+
+    d = request.getfixturevalue(which)
+    assert_same_rows(scoring.scoring_input_validate(spark, d), reference_sql("scoring_signature_checks"), d)
