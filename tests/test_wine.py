@@ -52,3 +52,9 @@ def test_split_is_partition_independent_and_keeps_repeats_together(spark, sf001)
     share = a.where("split = 'train'").count() / a.count()
     assert abs(share - 0.75) <= 3 / math.sqrt(distinct)
     assert a.count() == wine.prepared_wines(spark, sf001).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_split_matches_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(wine.wine_train_test_split(spark, d), reference_sql("wine_split_by_row_hash"), d)
