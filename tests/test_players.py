@@ -110,3 +110,9 @@ def test_profile_and_split_match_reference_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(players.player_profile(spark, d), reference_sql("player_column_profile"), d)
     assert_same_rows(players.player_stratified_split(spark, d), reference_sql("player_position_split"), d)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_encoding_matches_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(players.player_feature_encoding(spark, d), reference_sql("player_feature_values"), d)

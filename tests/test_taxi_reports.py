@@ -146,3 +146,7 @@ def test_scatter_sample_is_bounded_and_complete(spark, sf001):
 
 def test_seeded_sample_matches_reference_sql(spark, sf001):
     assert_same_rows(tr.trip_seeded_sample(spark, sf001), reference_sql("seeded_trip_sample"), sf001)
+
+
+def test_scatter_sample_matches_reference_sql(spark, sf001):
+    assert_same_rows(tr.trip_fare_distance_scatter(spark, sf001), reference_sql("fare_distance_sample"), sf001)
