@@ -26,7 +26,7 @@ def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     )
-    placed = sharding.shard_by_size(docs, shards=16)
+    placed = sharding.shard_by_size(docs, shards=16, carry=["doc_id", "text_crc32"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

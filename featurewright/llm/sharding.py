@@ -11,6 +11,7 @@ per splitter reaches the driver.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,10 +80,12 @@ def _ranges(cells: list[tuple[int, int]], n_ranges: int) -> list[int]:
     return starts
 
 
-def shard_by_size(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id") -> DataFrame:
+def shard_by_size(
+    docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id", carry: Sequence[str] | None = None
+) -> DataFrame:
     """Deal every row of ``docs`` into ``shards`` shards of near-equal bytes.
 
-    Returns the input columns with ``size`` (UTF-8 bytes of the text plus one),
+    Returns the columns ``carry`` (all by default) with ``size`` (UTF-8 bytes of the text plus one),
     ``shard`` (from 0) and ``slot`` (place within the shard, gapless from 0).
     Input columns with these names are replaced.  A null text counts as empty;
     null keys, repeated rows and ties are placed like any others; an empty table
@@ -90,7 +93,7 @@ def shard_by_size(docs: DataFrame, shards: int, text: str = "text", key: str = "
     about one record.  Reruns over the same rows agree, up to the order of rows
     that are equal in text and key.
     """
-    kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    kept = [c for c in (carry or docs.columns) if c not in ("size", "shard", "slot")]
     work = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
         _order_key(docs[text], docs[key]).alias("key"),
