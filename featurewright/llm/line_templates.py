@@ -1,57 +1,70 @@
 """Lines that recur across documents, found with a fixed-depth template tree.
 
-A line is filed by its number of tokens and its leading tokens, with digits
-generalised.  Within such a leaf, a token that few lines have at its place is a
-variable field; what remains constant is the line's template.  A template found
-in enough different documents is boilerplate: its first document keeps it, and
-it is dropped from all others.
+A line is filed by its number of words and its leading words; numbers and
+punctuation do not count.  Within such a leaf, lines that agree on every fourth
+word, for one of the four ways to count them off, follow one template, so a name or
+two may vary.  A template found in enough different documents is boilerplate: its
+first document keeps it, and it is dropped from all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurewright.llm.shingles import mix, slices, word_hashes
 from featurewright.operators.order import materialize
+from featurewright.session import ship_package
 
 LEADING = 3
+PARTS = 4
 #: Shorter lines recur by chance.
-LEAST_TOKENS = 5
+LEAST_WORDS = 5
 #: Documents that share a template; equal texts count as one document.
 LEAST_DOCUMENTS = 3
-#: Share of a template's tokens that must be constant.
-CONSTANT = 0.5
 
+LINE = "id long, body long, line int, leaf long, parts array<long>"
 
-def _shape(line: Column) -> Column:
-    """A line with digits generalised and single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, r"[0-9]+", "<*>"), r"\s+", " "))
 
+def file_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line of enough words: its text's place, its number there, its leaf and a hash for each part."""
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    starts = lines.offsets.to_numpy()
+    line_of, words = word_hashes(lines.flatten(), digits=False)
+    n = np.bincount(line_of, minlength=starts[-1] - starts[0])
+    edges = np.concatenate([[0], np.cumsum(n)])
+    long = np.flatnonzero(n >= LEAST_WORDS)
+    leaf = n[long].astype(np.uint64)
+    for i in range(LEADING):
+        leaf = mix(leaf + words[edges[long] + i])
+    place = np.arange(len(words)) - edges[line_of]
+    placed = mix(words + mix(place.astype(np.uint64)))
+    parts = []
+    for part in range(PARTS):
+        sums = np.cumsum(np.where(place % PARTS == part, placed, np.uint64(0)), dtype=np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), sums])
+        parts.append(mix(leaf + sums[edges[long + 1]] - sums[edges[long]] + np.uint64(part)))
+    text_of = np.searchsorted(starts - starts[0], long, side="right") - 1
+    return text_of, long - (starts - starts[0])[text_of], leaf, np.stack(parts, axis=1)
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line of enough tokens with its leaf, as hashes but for the line's shape."""
-    lines = docs.select("id", F.xxhash64("text").alias("body"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("id", "body", _shape(F.col("line")).alias("shape")).withColumn("tokens", F.split("shape", " "))
-    return lines.where(F.size("tokens") >= LEAST_TOKENS).select(
-        "id",
-        "body",
-        "shape",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
-    )
 
-
-def _templates(shapes: DataFrame) -> DataFrame:
-    """The template of each distinct shape, as a hash."""
-    placed = shapes.select("leaf", "shape", "n", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-    common = placed.groupBy("leaf", "place", "token").agg(F.sum("n").alias("lines")).where(F.col("lines") >= LEAST_DOCUMENTS)
-    kept = F.when(F.col("lines").isNotNull(), F.struct("place", "token"))
-    return (
-        placed.join(common, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "shape")
-        .agg(F.sort_array(F.collect_list(kept)).alias("constant"), F.count("*").alias("tokens"))
-        .where(F.size("constant") >= CONSTANT * F.col("tokens"))
-        .select(F.xxhash64("shape").alias("line"), F.xxhash64("leaf", "constant").alias("template"))
-    )
+def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in slices(batch["text"]):
+            part = batch.slice(start, end - start)
+            text_of, line, leaf, parts = file_lines(part["text"])
+            rows = part.select(["id", "body"]).take(pa.array(text_of))
+            keys = pa.FixedSizeListArray.from_arrays(pa.array(parts.view(np.int64).ravel()), PARTS)
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(line.astype(np.int32)), pa.array(leaf.view(np.int64)), keys.cast(pa.list_(pa.int64()))],
+                names=["id", "body", "line", "leaf", "parts"],
+            )
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -61,17 +74,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     number of lines removed; an input column with this name is replaced.  The
     document with the smallest key keeps a recurring line, as often as it has it.
     Null and empty texts stay as they are; rows that share a key are one document;
-    rows without a key are never changed.
+    rows without a key are never changed.  Keys are long values.
     """
     spark = docs.sparkSession
-    texts = docs.select(docs[key].alias("id"), docs[text].alias("text")).where("id is not null")
-    # Most leaves hold lines of one document only and are left out before any line is shuffled.
-    leaves = _lines(texts).groupBy("leaf").agg(F.min("body").alias("least"), F.max("body").alias("most"))
-    lines = _lines(texts).join(leaves.where("least < most").select("leaf"), "leaf")
-    lines = materialize(spark, lines, "line_templates")
-
-    templates = materialize(spark, _templates(lines.groupBy("leaf", "shape").agg(F.count("*").alias("n"))), "line_templates")
-    found = lines.select("id", "body", F.xxhash64("shape").alias("line")).join(templates, "line")
+    ship_package(spark)
+    body = F.xxhash64(docs[text])
+    texts = docs.select(docs[key].cast("long").alias("id"), body.alias("body"), docs[text].alias("text"))
+    lines = materialize(spark, texts.where("id is not null").mapInArrow(_file, LINE), "line_templates")
+    # Most leaves hold lines of one text only; they are left out before lines are compared.
+    leaves = lines.groupBy("leaf").agg(F.min("body").alias("least"), F.max("body").alias("most"))
+    shared = lines.join(leaves.where("least < most").select("leaf"), "leaf")
+    found = materialize(spark, shared.select("id", "body", "line", F.explode("parts").alias("template")), "line_templates")
     recurring = (
         found.groupBy("template")
         .agg(F.min("id").alias("first"), F.count_distinct("body").alias("documents"))
@@ -80,20 +93,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     dropped = (
         found.join(recurring, "template")
         .where("id != first")
-        .groupBy("id")
+        .groupBy(F.col("id").alias("of"), F.col("body").alias("of_body"))
         .agg(F.collect_set("line").alias("dropped"))
-        .withColumnRenamed("id", "of")
     )
     kept = [c for c in docs.columns if c not in (text, "n_dropped")]
-    all_lines = F.split("text", "\n")
-    left = F.filter(all_lines, lambda x: ~F.array_contains("dropped", F.xxhash64(_shape(x))))
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("dropped", i))
     return (
-        docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), docs[key].alias("id"), docs[text].alias("text"))
-        .join(dropped, F.col("id") == F.col("of"), "left")
-        .withColumn("left", F.when(F.col("dropped").isNotNull(), left))
+        docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), docs[key].alias("id"), body.alias("body"), docs[text].alias("text"))
+        .join(dropped, (F.col("id") == F.col("of")) & (F.col("body") == F.col("of_body")), "left")
         .select(
             "row.*",
-            F.coalesce(F.array_join("left", "\n"), "text").alias(text),
-            F.coalesce(F.size(all_lines) - F.size("left"), F.lit(0)).alias("n_dropped"),
+            F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(text),
+            F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
         )
     )

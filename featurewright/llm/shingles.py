@@ -22,18 +22,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _letters() -> np.ndarray:
+def _letters(*ranges: tuple[int, int]) -> np.ndarray:
     """A random number for each byte of a word, the same for a letter in either case; 0 between words."""
     codes = np.arange(256, dtype=np.uint64)
     codes[65:91] += np.uint64(32)
     values = mix(codes + np.uint64(1))
     kept = np.zeros(256, bool)
-    for first, last in ((48, 57), (65, 90), (97, 122), (128, 255)):
+    for first, last in ranges:
         kept[first : last + 1] = True
     return np.where(kept, values, np.uint64(0))
 
 
-_LETTERS = _letters()
+_LETTERS = _letters((65, 90), (97, 122), (128, 255))
+_LETTERS_AND_DIGITS = _letters((48, 57), (65, 90), (97, 122), (128, 255))
 
 
 @lru_cache(1)
@@ -56,14 +57,16 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, digits: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The text's place and the hash of every word, in order.
 
-    Words are runs of digits, letters and non-ASCII characters, in lower case.
+    Words are runs of digits, letters and non-ASCII characters, in lower case;
+    without ``digits``, numbers are left out like punctuation.
     """
     texts = texts.fill_null("").cast(pa.large_binary())
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    codes = _LETTERS[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]]
+    letters = _LETTERS_AND_DIGITS if digits else _LETTERS
+    codes = letters[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]]
     edges = edges - edges[0]
     up, down = _powers(1 << max(16, int(len(codes) + 1).bit_length()))
 
