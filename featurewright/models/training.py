@@ -81,17 +81,3 @@ def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[t
 
 def rmse(label: Column, prediction: Column) -> Column:
     return F.sqrt(F.avg(F.pow(label - prediction, 2)))
-
-
-ROWS_PER_PARTITION = 500_000
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce a training input to about one partition per ``rows_per_partition`` rows.
-
-    Iterative trainers run several jobs per iteration; on small inputs the
-    per-task overhead dominates, while large inputs keep their partitioning.
-    """
-    n = df.count()
-    want = max(1, -(-n // rows_per_partition))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df

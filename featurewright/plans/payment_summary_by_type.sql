@@ -12,9 +12,9 @@ WITH trips AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id
   UNION ALL SELECT 'avg_tip', kind, avg_tip FROM per
 )
 SELECT metric,
-       max(v) FILTER (WHERE kind = 'credit') AS credit,
-       max(v) FILTER (WHERE kind = 'cash') AS cash,
-       max(v) FILTER (WHERE kind = 'no_charge') AS no_charge,
-       max(v) FILTER (WHERE kind = 'dispute') AS dispute,
-       max(v) FILTER (WHERE kind = 'other') AS other
+       coalesce(max(v) FILTER (WHERE kind = 'credit'), CASE metric WHEN 'trips' THEN 0 END) AS credit,
+       coalesce(max(v) FILTER (WHERE kind = 'cash'), CASE metric WHEN 'trips' THEN 0 END) AS cash,
+       coalesce(max(v) FILTER (WHERE kind = 'no_charge'), CASE metric WHEN 'trips' THEN 0 END) AS no_charge,
+       coalesce(max(v) FILTER (WHERE kind = 'dispute'), CASE metric WHEN 'trips' THEN 0 END) AS dispute,
+       coalesce(max(v) FILTER (WHERE kind = 'other'), CASE metric WHEN 'trips' THEN 0 END) AS other
 FROM long GROUP BY metric

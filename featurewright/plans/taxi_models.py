@@ -97,6 +97,7 @@ def score_trips(spark: SparkSession, bundle: ModelBundle, trips: DataFrame) -> D
     return scored.select(
         "trip_id",
         F.round(F.col("prediction"), 2).alias("predicted_fare_amount"),
+        F.col("prediction").alias("raw_prediction"),
         LABEL,
         *[F.col(f).cast(kept[f]).alias(f) for f in ("trip_distance", "pickup_zip", "dropoff_zip")],
         "rounded_pickup_datetime",
@@ -113,7 +114,7 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_latest(spark: SparkSession, data_dir: str, registry: ModelRegistry, out_path: str) -> DataFrame:
     """Resolve the latest registered fare model, score every trip, write and return the scores."""
     bundle = ModelBundle.load(spark, registry.latest_source(MODEL_NAME))
-    score_trips(spark, bundle, scoring_input(spark, data_dir)).write.mode("errorifexists").parquet(out_path)
+    score_trips(spark, bundle, scoring_input(spark, data_dir)).drop("raw_prediction").write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -148,7 +149,7 @@ def fare_score_reload_agreement(spark: SparkSession, data_dir: str) -> DataFrame
     trips = scoring_input(spark, data_dir)
     held = score_trips(spark, bundle, trips)
     loaded = score_trips(spark, ModelBundle.load(spark, path), trips)
-    return compare_predictions(held, loaded, "trip_id", "predicted_fare_amount")
+    return compare_predictions(held, loaded, "trip_id", "raw_prediction")
 
 
 def taxi_fare_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

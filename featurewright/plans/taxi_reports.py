@@ -26,7 +26,6 @@ from featurewright.functions.time import (
     utc_date,
 )
 from featurewright.operators.dedup import first_delivery
-from featurewright.operators.joins import small_side
 from featurewright.operators.order import global_running_sum, materialize
 from featurewright.operators.quantiles import exact_quantiles
 from featurewright.operators.timeseries import between_time
@@ -41,7 +40,7 @@ def trips_once(spark: SparkSession, data_dir: str, columns) -> DataFrame:
 def trip_zone_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the zone name and borough of its pickup zip (NULL when unmatched)."""
     trips = trips_once(spark, data_dir, ["pickup_zip"])
-    zones = small_side(read_zones(spark, data_dir).select("zip", "zone_name", "borough"))
+    zones = read_zones(spark, data_dir).select("zip", "zone_name", "borough")
     joined = trips.join(zones, trips["pickup_zip"] == zones["zip"], "left")
     return joined.select("trip_id", "pickup_zip", "zone_name", "borough")
 
@@ -49,7 +48,7 @@ def trip_zone_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per borough of the pickup zip; unknown zips drop out."""
     trips = trips_once(spark, data_dir, ["pickup_zip", "fare_amount"])
-    zones = small_side(read_zones(spark, data_dir).select("zip", "borough"))
+    zones = read_zones(spark, data_dir).select("zip", "borough")
     joined = trips.join(zones, trips["pickup_zip"] == zones["zip"], "inner")
     return (
         joined.groupBy("borough")
@@ -73,7 +72,8 @@ def payment_summary_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     long = per_type.unpivot("kind", ["trips", "avg_fare", "avg_tip"], "metric", "value")
     columns = list(PAYMENT_TYPES.values()) + ["other"]
     wide = long.groupBy("metric").pivot("kind", columns).agg(F.first("value"))
-    return wide.select("metric", *[F.col(c).cast("double").alias(c) for c in columns])
+    absent = F.when(F.col("metric") == "trips", 0.0)
+    return wide.select("metric", *[F.coalesce(F.col(c).cast("double"), absent).alias(c) for c in columns])
 
 
 FARE_BY_PASSENGERS_SQL = """

@@ -173,6 +173,13 @@ def load_feature_table(spark: SparkSession, path: str) -> FeatureTable:
     return FeatureTable.from_json(read_text(spark, meta))
 
 
+def open_feature_table(spark: SparkSession, name: str, path: str, *args) -> FeatureTable:
+    """The feature table at ``path``, created with the arguments of ``create_feature_table`` if there is none yet."""
+    if path_exists(spark, f"{path}/{METADATA_FILE}"):
+        return load_feature_table(spark, path)
+    return create_feature_table(spark, name, path, *args)
+
+
 def read_features(spark: SparkSession, table: FeatureTable) -> DataFrame:
     """All rows of the table, read by path with its stored schema, columns in schema order."""
     schema = table.schema
@@ -197,11 +204,19 @@ def write_features(
     """Upsert (``merge``) or replace (``overwrite``) the rows of a feature table."""
     df = _align(df, table)
     if mode == "overwrite":
-        df.write.mode("overwrite").partitionBy(*table.partition_columns).parquet(table.path)
-        try:
-            _check_keys(read_features(spark, table).select(*table.primary_keys), table.primary_keys, table.name)
-        finally:
-            _write_metadata(spark, table)
+        # Rows are checked where they are staged, so a rejected overwrite leaves the old table whole.
+        staging = f"{staging_root or table.path + '_staging'}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(staging)
+        new = spark.read.schema(table.schema).parquet(staging)
+        _check_keys(new.select(*table.primary_keys), table.primary_keys, table.name)
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*table.partition_columns)
+            .parquet(table.path)
+        )
+        _write_metadata(spark, table)
+        delete_path(spark, staging)
         _register(spark, table)
         return table
     if mode != "merge":
@@ -219,7 +234,9 @@ def write_features(
     if parts:
         # The touched partitions: one value per partition, bounded by the table's
         # partitioning (months), never by the row count.
-        touched = [tuple(r) for r in new.select(*parts).distinct().collect()]
+        # A key that moves to another partition also touches the one that held it.
+        held = old.join(new.select(*keys), on=keys, how="left_semi").select(*parts)
+        touched = [tuple(r) for r in new.select(*parts).union(held).distinct().collect()]
         cond = F.lit(False)
         for values in touched:
             one = F.lit(True)
@@ -236,6 +253,7 @@ def write_features(
         .partitionBy(*parts)
         .parquet(table.path)
     )
+    _write_metadata(spark, table)  # overwriting a table without partitions removes it
     delete_path(spark, staging)
     _register(spark, table)
     return table
