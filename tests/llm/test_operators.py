@@ -156,7 +156,8 @@ def test_tokens_equal_the_library(docs):
 
 def test_lines_that_recur_are_dropped_but_for_the_first(spark, nothing):
     line = "Posted on the old harbour site by {}, entry {}"
-    rows = [(i, f"{' '.join(words(i, 12))}\n{line.format(name, i)}") for i, name in enumerate(("Ann", "Bo", "Cy", "Di"))]
+    spell = str.maketrans("0123456789", "abcdefghij")  # numbers do not count as words
+    rows = [(i, f"{' '.join(words(i, 12)).translate(spell)}\n{line.format(name, i)}") for i, name in enumerate(("Ann", "Bo", "Cy", "Di"))]
     table = spark.createDataFrame([*rows, (9, None), (10, ""), (None, rows[0][1])], "doc_id long, text string")
     found = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(table).collect()}
     assert found[0]["text"] == rows[0][1] and found[9]["text"] is None and found[10]["text"] == ""
