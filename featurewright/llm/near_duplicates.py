@@ -9,7 +9,7 @@ width with a process each, so a high count costs only its logarithm.
 Exact copies are folded into one representative first.  Representatives that
 share a band of the signature meet in a bucket.  Each is compared with the
 bucket's first; what still lies in different classes after that is compared
-across classes, in blocks.  Every link is verified on the texts themselves.
+across classes, in blocks of documents.  Every link is verified on the texts themselves.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ SLOTS = BANDS * ROWS
 #: Documents whose signatures agree in a smaller share of slots are not verified: five
 #: standard deviations of the estimate below the similarity that counts.
 ESTIMATE = 0.8 - 5 * (0.8 * 0.2 / SLOTS) ** 0.5
-BLOCK_ROWS = 2048
+#: Documents, and bytes of their texts, in a block of a large bucket.
+BLOCK_ROWS, BLOCK_BYTES = 2048, 1 << 23
+GROUP = ["bucket", "low", "high"]
 
 
 def bag_minhash(text_of: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int, slots: int = SLOTS) -> np.ndarray:
@@ -83,8 +85,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             clear = lambda values, kind: pc.if_else(empty, pa.scalar(None, kind), values.cast(kind))
             yield pa.RecordBatch.from_arrays(
-                [part["id"], part["copy"], clear(listed, pa.list_(pa.int64())), clear(sketch, pa.binary())],
-                names=["id", "copy", "bands", "sketch"],
+                [*(part[c] for c in ("id", "copy", "mark", "bytes")), clear(listed, pa.list_(pa.int64())), clear(sketch, pa.binary())],
+                names=["id", "copy", "mark", "bytes", "bands", "sketch"],
             )
 
 
@@ -108,49 +110,114 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["a"], part["b"]], names=["a", "b"]).filter(linked)
 
 
-def _agreeing_pairs(rows: pa.Table) -> list[tuple[int, int]]:
-    """Pairs of one bucket, from two blocks or one, in different classes and with similar signatures."""
+def _rivals(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of one bucket with those of other classes whose signatures are similar.
+
+    Rows come from two blocks or one.  A pair that shares several bands is left to one of their buckets.
+    """
     sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), SLOTS)
-    ids, classes, blocks = (rows[c].to_numpy() for c in ("id", "class", "block"))
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), BANDS)
+    marks, classes, blocks = (rows[c].to_numpy() for c in ("mark", "class", "block"))
+    bucket = rows["bucket"][0].as_py()
     one_block = rows["low"][0].as_py() == rows["high"][0].as_py()
     names, sizes = np.unique(classes, return_counts=True)
     common = names[sizes.argmax()]
-    found = []
     for i in np.flatnonzero(classes != common):  # all of the others share the commonest class
         other = (classes != classes[i]) & ((classes == common) | (np.arange(len(rows)) > i))
         other = np.flatnonzero(other if one_block else other & (blocks != blocks[i]))
         near = other[(sketch[other] == sketch[i]).mean(axis=1) >= ESTIMATE]
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
+        turn = (np.arange(BANDS) + (marks[near] ^ marks[i])[:, None]) % BANDS
+        met = np.where(bands[near] == bands[i], turn, BANDS).argmin(axis=1)
+        yield i, near[bands[i][met] == bucket]
+
+
+def _with_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that have a similar signature in another class of their bucket."""
+    for groups in whole_groups(batches, GROUP):
+        for rows in groups:
+            chosen = np.zeros(len(rows), bool)
+            for i, near in _rivals(rows):
+                chosen[near] = True
+                chosen[i] |= len(near) > 0
+            if chosen.any():
+                yield from rows.filter(pa.array(chosen)).combine_chunks().to_batches()
+
+
+class _Multisets:
+    """The shingles of a block of texts, to compare one text with many."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        parts = [(start, *shingle_counts(texts.slice(start, end - start))) for start, end in slices(texts)]
+        of = np.concatenate([start + of for start, of, _, _ in parts])
+        names, self.codes = np.unique(np.concatenate([x for _, _, x, _ in parts]), return_inverse=True)
+        self.counts = np.concatenate([n for *_, n in parts])
+        self.edges = np.searchsorted(of, np.arange(len(texts) + 1))
+        self.sizes = np.bincount(of, self.counts, len(texts))
+        self.held = np.zeros(len(names), self.counts.dtype)
+
+    def similarity(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of text ``i`` with each of ``others``."""
+        own = slice(self.edges[i], self.edges[i + 1])
+        self.held[self.codes[own]] = self.counts[own]
+        lengths = self.edges[others + 1] - self.edges[others]
+        at = np.arange(lengths.sum()) + np.repeat(self.edges[others] - (np.cumsum(lengths) - lengths), lengths)
+        common = np.minimum(self.held[self.codes[at]], self.counts[at])
+        shared = np.bincount(np.repeat(np.arange(len(others)), lengths), common, len(others))
+        self.held[self.codes[own]] = 0
+        return shared / np.maximum(self.sizes[i] + self.sizes[others] - shared, 1)
+
+
+def _bucket_links(rows: pa.Table) -> list[tuple[int, int]]:
+    """Links that join the classes of one bucket, one for each two classes that meet."""
+    ids, classes = rows["id"].to_numpy(), rows["class"].to_numpy().copy()
+    texts = _Multisets(pa.concat_arrays(rows["text"].chunks))
+    found = []
+    for i, near in _rivals(rows):
+        near = near[classes[near] != classes[i]]
+        similar = near[texts.similarity(i, near) >= SIMILARITY]
+        for name, at in zip(*np.unique(classes[similar], return_index=True), strict=True):
+            found.append((ids[i], ids[similar[at]]))
+            classes[classes == name] = classes[i]
     return found
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for groups in whole_groups(batches, ["bucket", "low", "high"]):
-        found = [pair for rows in groups for pair in _agreeing_pairs(rows)]
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for groups in whole_groups(batches, GROUP):
+        found = [pair for rows in groups for pair in _bucket_links(rows)]
         a, b = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _across_classes(members: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs that share a bucket but not a class; a large bucket is cut into blocks that meet in pairs."""
+def _links_across_classes(members: DataFrame, classes: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a bucket but not yet a class.
+
+    A large bucket is cut into blocks that meet in pairs.  Signatures meet first; the
+    texts of those that are similar then meet in the same way, so a text is sent once
+    for each block it meets, not once for each pair.
+    """
+    spark = members.sparkSession
     placed = members.join(classes, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("class")
+        "bucket", "id", "mark", "bytes", F.coalesce("component", "id").alias("class")
     )
     mixed = (
         placed.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+        .agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.min("class").alias("least"), F.max("class").alias("most"))
         .where("least < most")
-        .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     )
     rows = (
-        placed.join(mixed, "bucket")
-        .join(sketches, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        placed.drop("bytes")
+        .join(mixed, "bucket")
+        .join(signatures, ["id", "mark"])
+        .withColumn("block", F.pmod(F.xxhash64("id", "mark"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", "id", "class", "block", "sketch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*GROUP, "id", "mark", "class", "block", "sketch", "bands")
     )
-    group = ["bucket", "low", "high"]
-    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(_agreeing, "a long, b long").distinct()
+    meet = lambda rows: rows.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    rivals = materialize(spark, meet(rows).mapInArrow(_with_rivals, rows.schema), "near_duplicates")
+    links = meet(rivals.join(texts, ["id", "mark"])).mapInArrow(_link, "a long, b long")
+    return materialize(spark, links, "near_duplicates")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -165,35 +232,41 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-    signed = texts.select("id", "text", F.unhex(F.md5("text")).alias("copy")).mapInArrow(
-        _sign, "id long, copy binary, bands array<long>, sketch binary"
-    )
+    texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("mark"))
+    signed = texts.select(
+        "id", "text", F.unhex(F.md5("text")).alias("copy"), "mark", F.octet_length("text").alias("bytes")
+    ).mapInArrow(_sign, "id long, copy binary, mark long, bytes int, bands array<long>, sketch binary")
     signed = materialize(spark, signed, "near_duplicates")
 
     copies = signed.where("bands is not null and id is not null").select("id", "copy")
     first = copies.groupBy("copy").agg(F.min("id").alias("first"))
     # A document with many copies is one representative; `folded` links the copies to it.
     folded = copies.join(first, "copy").select("id", "first").distinct()
-    leaders = signed.join(first.select(F.col("first").alias("id")).distinct(), "id").dropDuplicates(["id", "copy"])
-    members = leaders.select("id", F.explode("bands").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z")
-    members = materialize(spark, members.join(pivots, "bucket").select("bucket", "a", "id"), "near_duplicates")
-    sketches = leaders.select("id", "sketch")
-
-    involved = members.select("id").distinct()
-    texts = materialize(spark, texts.join(involved, "id", "left_semi"), "near_duplicates")
+    leaders = signed.join(first.withColumnRenamed("first", "id"), ["id", "copy"]).dropDuplicates(["id", "copy"])
+    members = leaders.select("id", "mark", "bytes", F.explode("bands").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(
+        F.min("id").alias("a"), F.min_by("mark", "id").alias("mark_a"), F.max("id").alias("z")
+    )
+    members = materialize(spark, members.join(pivots.where("a < z").drop("z"), "bucket"), "near_duplicates")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-        paired = pairs.join(side("b"), "b").join(side("a"), "a")
-        return materialize(spark, paired.mapInArrow(_verify, "a long, b long"), "near_duplicates")
+    involved = members.select("id", "mark").distinct()
+    texts = texts.join(involved, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
+    texts = materialize(spark, texts, "near_duplicates")
+    side = lambda name: texts.select(*(F.col(c).alias(f"{c}_{name}") for c in texts.columns))
+    pairs = members.where("a < id").select(
+        F.col("a").alias("id_a"), "mark_a", F.col("id").alias("id_b"), F.col("mark").alias("mark_b")
+    )
+    paired = pairs.distinct().join(side("b"), ["id_b", "mark_b"]).join(side("a"), ["id_a", "mark_a"])
+    links = paired.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "text_a", "text_b")
+    links = materialize(spark, links.mapInArrow(_verify, "a long, b long"), "near_duplicates")
+    # Different texts under one key belong together.
+    several = folded.groupBy("id").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    links = links.union(folded.join(several, "id").select("id", "first"))
 
-    links = verified(members.where("a < id").select("a", F.col("id").alias("b")).distinct())
     classes = connected_components(links)
-    more = materialize(spark, _across_classes(members.select("bucket", "id"), classes, sketches), "near_duplicates")
+    more = _links_across_classes(members, classes, leaders.select("id", "mark", "sketch", "bands"), texts)
     if not more.isEmpty():
-        classes = connected_components(links.union(verified(more)))
+        classes = connected_components(classes.union(more))
 
     resolved = folded.join(classes, F.col("first") == F.col("node"), "left").select(
         "id", F.coalesce("component", "first").alias("class_id")

@@ -121,6 +121,38 @@ def test_near_duplicates_share_a_class(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicate_classes_match_all_pairs(spark, monkeypatch):
+    """Versions that drift apart by single words, in blocks of a few rows, against every pair of texts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
+    draw, texts = random.Random(5), []
+    for family in range(3):
+        base = words(family + 50, 150)
+        for _ in range(30):
+            version = list(base)
+            for at in draw.sample(range(150), draw.randrange(1, 6)):
+                version[at] = f"v{draw.randrange(10**6)}x"
+            texts.append(" ".join(version))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    left, right = (pa.array([texts[pair[side]] for pair in pairs]) for side in (0, 1))
+    expected = list(range(len(texts)))
+    for (i, j), shared in zip(pairs, near_duplicates.overlap(left, right), strict=True):
+        if shared >= near_duplicates.SIMILARITY:
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if x == high else x for x in expected]
+    assert 3 < len(set(expected)) < len(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert found == dict(enumerate(expected))
+
+
+def test_texts_under_one_key_join_their_classes(spark):
+    one, two = " ".join(words(70, 80)), " ".join(words(71, 80))
+    rows = [(3, one), (7, one), (7, two), (9, two), (None, one), (11, " ".join(words(72, 80)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["class_id"]) for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert found == {(3, 3), (7, 3), (9, 3), (None, None), (11, 11)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (60, 60)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
