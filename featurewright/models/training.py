@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -53,6 +53,36 @@ def gbt_classifier_pipeline(features, label, max_iter=100, max_depth=5, seed=0,
     return Pipeline(stages=imputed_assembler(features) + [gbt])
 
 
+def rounds_to_keep(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """Rounds up to the best loss, and whether ``patience`` rounds without a better one followed it."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_with_patience(
+    gbt: GBTClassifier, train: DataFrame, validation: DataFrame, patience: int, first_rounds: int = 64
+) -> GBTClassificationModel:
+    """Boost until ``patience`` rounds bring no lower validation loss, and keep the rounds up to the best.
+
+    At most ``gbt``'s ``maxIter`` rounds are run.  Trees depend only on the seed and the
+    trees before them, so the fit starts with ``first_rounds`` and doubles them until the
+    rule is met, and a shorter fit repeats the first trees of a longer one.
+    """
+    limit = gbt.getMaxIter()
+    rounds = min(first_rounds, limit)
+    while True:
+        model = gbt.copy({gbt.maxIter: rounds}).fit(train)
+        best, stopped = rounds_to_keep(model.evaluateEachIteration(validation), patience)
+        if stopped or rounds == limit:
+            return model if best == rounds else gbt.copy({gbt.maxIter: best}).fit(train)
+        rounds = min(2 * rounds, limit)
+
+
 def logistic_pipeline(
     features_col: str, label: str, reg: float, elastic_net: float = 1.0, max_iter: int = 100, tol: float = 1e-4
 ) -> LogisticRegression:
