@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from featurewright.operators.order import global_position
 from featurewright.session import path_exists
 
 # The registry's stages in their canonical spelling.
@@ -98,8 +99,8 @@ def promotion_events(events: DataFrame) -> DataFrame:
 def with_event_ids(events: DataFrame, new: DataFrame) -> DataFrame:
     """Number new events after the log's largest event id, in (model, version, stage) order."""
     top = events.agg(F.max("event_id").alias("m")).first()["m"] or 0
-    w = Window.orderBy("model_name", "version", "stage")
-    return new.select((F.lit(top) + F.row_number().over(w)).cast("long").alias("event_id"), *new.columns)
+    numbered = global_position(new.sparkSession, new, ["model_name", "version", "stage"], "event_id")
+    return numbered.withColumn("event_id", F.col("event_id") + F.lit(top + 1))
 
 
 class ModelRegistry:
@@ -130,10 +131,8 @@ class ModelRegistry:
     def append(self, new: DataFrame) -> DataFrame:
         """Append ``(model_name, version, action, stage, ts)`` rows with fresh event ids."""
         numbered = with_event_ids(self.events(), new).select(*[f.name for f in EVENT_SCHEMA.fields])
-        rows = numbered.collect()
-        if rows:
-            self.spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(self.events_path)
-        return self.spark.createDataFrame(rows, EVENT_SCHEMA)
+        numbered.write.mode("append").parquet(self.events_path)
+        return numbered
 
     def register(self, model_name: str, source: str, run_id: str = "") -> int:
         """Add a new version of ``model_name`` stored at ``source``; returns its number."""

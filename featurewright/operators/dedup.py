@@ -20,13 +20,10 @@ def first_delivery(
     equal in ``key`` and ``arrival`` are copies, so the pick is deterministic.
     Only ``columns`` (default: all) travel through the shuffle, which is
     hash-partitioned on ``key`` after a map-side partial aggregate, so repeats
-    inside one input split are dropped before they are shuffled.
+    inside one input split are dropped before they are shuffled.  Each column is
+    picked on its own: numbers and times are then aggregated by hash, without a sort.
     """
     keep = [c for c in (columns if columns is not None else df.columns) if c != key]
-    carried = keep if arrival in keep else keep + [arrival]
-    return (
-        df.select(key, *carried)
-        .groupBy(key)
-        .agg(F.min_by(F.struct(*carried), F.col(arrival)).alias("_first"))
-        .select(key, *[F.col(f"_first.{c}").alias(c) for c in keep])
-    )
+    if not keep:
+        return df.select(key).distinct()
+    return df.groupBy(key).agg(*[F.min_by(c, arrival).alias(c) for c in keep])

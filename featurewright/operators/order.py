@@ -1,19 +1,18 @@
 """Whole-table order without a single-task window.
 
 A window with an ORDER BY but no PARTITION BY runs in one task.  Instead the
-rows are cut into range buckets of a numeric sort key (bounds from a
-distributed approximate-quantile pass), each bucket is ordered and numbered by
-its own window task, and each bucket's rows are shifted by the sizes (or sums)
-of all buckets before it.  Only one number per bucket reaches the driver.
+rows are dealt into key ranges and sorted there, and each range's rows are
+shifted by the size (or sum) of all ranges before it.  Only one row per range
+reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from featurewright.session import run_dir
 
@@ -25,120 +24,59 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _numeric_tie(df: DataFrame, order_by: Sequence[str], bucket_key: str) -> str | None:
-    """The second sort column, when the first is ``bucket_key`` and the second is numeric."""
-    if len(order_by) > 1 and order_by[0] == bucket_key and isinstance(df.schema[order_by[1]].dataType, NumericType):
-        return order_by[1]
-    return None
+def in_ranges(spark: SparkSession, df: DataFrame, order_by: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """``df``, written in ranges of ``order_by``, with the range (``_range``) and place in it (``_place``) of each row.
 
-
-def _n_buckets(spark: SparkSession, n: int | None) -> int:
-    return n or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def pair_bounds(df: DataFrame, key: str, tie: str | None, n: int) -> list[tuple[float, float]]:
-    """Lexicographic ``(key, tie)`` bucket bounds.
-
-    Bounds come from quantiles of ``key``.  A key value that fills more than one
-    bucket (it repeats among the quantiles) is split further by quantiles of
-    the ``tie`` column among its own rows, so one heavy value never lands in a
-    single bucket.
+    A leading value that fills more than one range is split by the other columns.
     """
-    if n <= 1:
-        return []
-    probs = [i / n for i in range(1, n)]
-    raw = df.approxQuantile(key, probs, 1.0 / (4 * n))
-    pairs = {(float(b), float("-inf")) for b in raw}
-    if tie is not None:
-        counts: dict[float, int] = {}
-        for b in raw:
-            counts[b] = counts.get(b, 0) + 1
-        for value, k in counts.items():
-            if k < 2:
-                continue
-            sub = df.where(F.col(key) == F.lit(value)).approxQuantile(tie, [i / (k + 1) for i in range(1, k + 1)], 1.0 / (4 * (k + 1)))
-            pairs |= {(float(value), float(t)) for t in sub}
-    return sorted(pairs)
-
-
-def bucket_of_pair(key: Column, tie: Column | None, bounds: Sequence[tuple[float, float]]) -> Column:
-    """Number of ``(a, c)`` bounds with ``(key, tie) >= (a, c)`` lexicographically."""
-    if not bounds:
-        return F.lit(0)
-    k = key.cast("double")
-    t = tie.cast("double") if tie is not None else F.lit(0.0)
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(c).alias("c")) for a, c in bounds])
-    return F.coalesce(
-        F.size(F.filter(arr, lambda b: (k > b["a"]) | ((k == b["a"]) & (t >= b["c"])))), F.lit(0)
-    )
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # The id counts up within a partition and holds the partition's number above its lower 33 bits.
+    written = materialize(spark, ordered.withColumn("_id", F.monotonically_increasing_id()), "order")
+    return written.withColumns(
+        {"_range": F.shiftright("_id", 33).cast("int"), "_place": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
+    ).drop("_id")
 
 
-def _offsets(sizes: dict[int, float]) -> Column:
-    """Literal map bucket -> total of all earlier buckets."""
-    acc, pairs = 0.0, []
-    for b in sorted(sizes):
-        pairs += [F.lit(b), F.lit(acc)]
-        acc += sizes[b] or 0.0
-    return F.create_map(*pairs) if pairs else F.create_map(F.lit(0), F.lit(0.0))
+def _before(totals: dict[int, float], kind: str) -> Column:
+    """The total of all ranges before a row's own."""
+    each = [totals.get(i) or 0 for i in range(max(totals, default=0) + 1)]
+    return F.array(*[F.lit(x).cast(kind) for x in accumulate(each[:-1], initial=0)])[F.col("_range")]
 
 
 def global_position(
-    spark: SparkSession,
-    df: DataFrame,
-    order_by: Sequence[str],
-    bucket_key: str,
-    position: str = "position",
-    n_buckets: int | None = None,
+    spark: SparkSession, df: DataFrame, order_by: Sequence[str], position: str = "position", ranges: int | None = None
 ) -> DataFrame:
     """Add ``position``: 0-based place of each row in ``order_by`` order over the whole table.
 
-    ``bucket_key`` is a numeric column that is the leading sort key (or
-    monotone in it).  ``order_by`` must be a total order (end with a unique key);
-    when its second column is numeric, a heavily repeated leading value is
-    split into several buckets by it.  ``df`` should be materialized: it is
-    read more than once.
+    Rows that are equal in ``order_by`` get consecutive places in any order.
     """
-    n = _n_buckets(spark, n_buckets)
-    tie = _numeric_tie(df, order_by, bucket_key)
-    bounds = pair_bounds(df, bucket_key, tie, n)
-    b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds))
-    sizes = {r["_bucket"]: float(r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    w = Window.partitionBy("_bucket").orderBy(*order_by)
-    return (
-        b.withColumn(position, (_offsets(sizes)[F.col("_bucket")] + F.row_number().over(w) - 1).cast("long"))
-        .drop("_bucket")
-    )
+    placed = in_ranges(spark, df, order_by, ranges)
+    sizes = {r["_range"]: r["count"] for r in placed.groupBy("_range").count().collect()}
+    return placed.withColumn(position, _before(sizes, "long") + F.col("_place")).drop("_range", "_place")
 
 
 def global_running_sum(
     spark: SparkSession,
     df: DataFrame,
     order_by: Sequence[str],
-    bucket_key: str,
     value: Column,
     out: str,
     position: str | None = None,
-    n_buckets: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over this row and every earlier row (NULLs skipped).
 
     With ``position`` also adds the 1-based place of each row.
     """
-    n = _n_buckets(spark, n_buckets)
-    tie = _numeric_tie(df, order_by, bucket_key)
-    bounds = pair_bounds(df, bucket_key, tie, n)
-    b = df.withColumn("_bucket", bucket_of_pair(F.col(bucket_key), F.col(tie) if tie else None, bounds)).withColumn(
-        "_v", value
-    )
-    stats = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s")).collect()
-    counts = {r["_bucket"]: float(r["n"]) for r in stats}
-    sums = {r["_bucket"]: float(r["s"] or 0.0) for r in stats}
-    w = Window.partitionBy("_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    res = b.withColumn(out, _offsets(sums)[F.col("_bucket")] + F.coalesce(F.sum("_v").over(w), F.lit(0.0)))
+    placed = in_ranges(spark, df, order_by, ranges).withColumn("_v", value)
+    totals = placed.groupBy("_range").agg(F.count("*").alias("n"), F.sum("_v").alias("s")).collect()
+    earlier = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _before({r["_range"]: r["s"] for r in totals}, "double") + F.coalesce(F.sum("_v").over(earlier), F.lit(0.0))
+    res = placed.withColumn(out, running)
     if position:
-        res = res.withColumn(position, (_offsets(counts)[F.col("_bucket")] + F.row_number().over(
-            Window.partitionBy("_bucket").orderBy(*order_by))).cast("long"))
-    return res.drop("_bucket", "_v")
+        res = res.withColumn(position, _before({r["_range"]: r["n"] for r in totals}, "long") + F.col("_place") + 1)
+    return res.drop("_range", "_place", "_v")
 
 
 PREFIX_BUCKETS = 64

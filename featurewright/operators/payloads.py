@@ -139,7 +139,7 @@ def encode_split_payloads(
     round-trip form.
     """
     hashed = df.select(*features).withColumn("_h", unit_hash(seed, *features))
-    numbered = global_position(spark, hashed, ["_h"], "_h", "_pos")
+    numbered = global_position(spark, hashed, ["_h"], "_pos")
     values = [F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features]
     rows = numbered.select((F.col("_pos") / F.lit(batch_size)).cast("long").alias("batch_id"),
                            F.struct(F.col("_pos"), F.array(*values).alias("v")).alias("_r"))

@@ -19,7 +19,6 @@ from featurewright.functions.hashing import unit_hash
 from featurewright.functions.numbers import present
 from featurewright.functions.time import (
     ceil_epoch,
-    epoch_micros,
     is_weekend_local,
     month_id,
     month_id_of_epoch_seconds,
@@ -166,15 +165,10 @@ def trip_column_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_fare_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fare total in pickup order over the whole table; a missing fare shows NULL."""
     trips = trips_once(spark, data_dir, ["tpep_pickup_datetime", "fare_amount"])
-    keyed = materialize(
-        spark,
-        trips.select("trip_id", "fare_amount", epoch_micros("tpep_pickup_datetime").alias("pickup_us")),
-        "trip_fare_running_total",
-    )
+    # Written first: finding the ranges and dealing the rows both read them.
+    trips = materialize(spark, trips, "trip_fare_running_total")
     fare = present("fare_amount")
-    res = global_running_sum(
-        spark, keyed, ["pickup_us", "trip_id"], "pickup_us", fare, "running", position="position"
-    )
+    res = global_running_sum(spark, trips, ["tpep_pickup_datetime", "trip_id"], fare, "running", position="position")
     return res.select("trip_id", "position", F.when(fare.isNotNull(), F.col("running")).alias("running_fare"))
 
 

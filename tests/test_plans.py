@@ -19,6 +19,7 @@ def test_window_features_are_native_and_pushed_down(spark, sf001):
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "LessThan(tpep_pickup_datetime" in plan
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert scans and all("payment_type" not in s for s in scans)
+    assert "SortAggregate" not in plan
 
 
 def test_training_set_joins_each_feature_table_once(spark, sf001):

@@ -46,7 +46,7 @@ def test_running_total_skips_missing(spark):
     df = spark.createDataFrame(rows, "k long, v double")
     df = df.union(spark.createDataFrame([(6, float("nan"))], "k long, v double"))
     from featurewright.functions.numbers import present
-    out = global_running_sum(spark, df, ["k"], "k", present("v"), "run", n_buckets=3)
+    out = global_running_sum(spark, df, ["k"], present("v"), "run", ranges=3)
     got = [r.run if r.v is not None and r.v == r.v else None for r in out.orderBy("k").collect()]
     assert got == [1, 4, 9, None, 15, 23, None]
 
@@ -119,15 +119,14 @@ def test_monthly_ranges_clamp_to_month_end():
 
 
 def test_heavy_leading_value_is_split_across_buckets(spark):
-    from featurewright.operators.order import bucket_of_pair, global_position, pair_bounds
+    from featurewright.operators.order import global_position, in_ranges
 
     # A third of the rows share one leading key; the tie key tells them apart.
     rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, t long")
-    bounds = pair_bounds(df, "k", "t", 8)
-    sizes = df.groupBy(bucket_of_pair(F.col("k"), F.col("t"), bounds).alias("b")).count().collect()
+    sizes = in_ranges(spark, df, ["k", "t"], 8).groupBy("_range").count().collect()
     assert max(r["count"] for r in sizes) < 1000
-    pos = global_position(spark, df, ["k", "t"], "k", n_buckets=8).collect()
+    pos = global_position(spark, df, ["k", "t"], ranges=8).collect()
     expect = {kt: i for i, kt in enumerate(sorted(rows))}
     assert all(expect[(r.k, r.t)] == r.position for r in pos)
 
