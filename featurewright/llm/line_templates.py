@@ -1,10 +1,12 @@
 """Lines that recur across documents, found with a fixed-depth template tree.
 
 A line is filed by its number of words and its leading words; numbers and
-punctuation do not count.  Within such a leaf, lines that agree on every fourth
-word, for one of the four ways to count them off, follow one template, so a name or
-two may vary.  A template found in enough different documents is boilerplate: its
-first document keeps it, and it is dropped from all others.
+punctuation do not count.  Lines with the same words recur together.  In longer
+lines a name or two may vary: within a leaf, lines that agree on every fourth word,
+for one of the four ways to count them off, may follow one template, and those that
+have most of its commonest words in their places do.  A template found in enough
+different documents is boilerplate: its first document keeps it, and it is dropped
+from all others.
 """
 
 from __future__ import annotations
@@ -26,45 +28,94 @@ LEADING = 3
 PARTS = 4
 #: Shorter lines recur by chance.
 LEAST_WORDS = 5
+#: In shorter lines every word counts: 'I do not like it' and 'I do not want it' are no template.
+LEAST_VARIED = 8
+#: Share of the words after the leading ones that a line has in common with its template.
+COMMON = 2 / 3
 #: Documents that share a template; equal texts count as one document.
 LEAST_DOCUMENTS = 3
 
-LINE = "id long, body long, line int, leaf long, parts array<long>"
+LINE = "id long, body long, line int, same long, leaf long, parts array<long>, words array<int>"
 
 
-def file_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of enough words: its text's place, its number there, its leaf and a hash for each part."""
+def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The sum of each line's values."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    return sums[edges[1:]] - sums[edges[:-1]]
+
+
+def file_lines(texts: pa.Array) -> pa.Table:
+    """Each line of enough words: its text's place, its number there and a hash of its words.
+
+    Lines that may vary also have their leaf, a hash for each part of the words after
+    the leading ones, and these words in short.
+    """
     lines = pc.split_pattern(texts.fill_null(""), "\n")
-    starts = lines.offsets.to_numpy()
+    starts = lines.offsets.to_numpy() - lines.offsets[0].as_py()
     line_of, words = word_hashes(lines.flatten(), digits=False)
-    n = np.bincount(line_of, minlength=starts[-1] - starts[0])
+    n = np.bincount(line_of, minlength=starts[-1])
     edges = np.concatenate([[0], np.cumsum(n)])
-    long = np.flatnonzero(n >= LEAST_WORDS)
-    leaf = n[long].astype(np.uint64)
-    for i in range(LEADING):
-        leaf = mix(leaf + words[edges[long] + i])
     place = np.arange(len(words)) - edges[line_of]
     placed = mix(words + mix(place.astype(np.uint64)))
-    parts = []
-    for part in range(PARTS):
-        sums = np.cumsum(np.where(place % PARTS == part, placed, np.uint64(0)), dtype=np.uint64)
-        sums = np.concatenate([np.zeros(1, np.uint64), sums])
-        parts.append(mix(leaf + sums[edges[long + 1]] - sums[edges[long]] + np.uint64(part)))
-    text_of = np.searchsorted(starts - starts[0], long, side="right") - 1
-    return text_of, long - (starts - starts[0])[text_of], leaf, np.stack(parts, axis=1)
+    same = mix(_sums(placed, edges) + n.astype(np.uint64))
+    varied = n >= LEAST_VARIED
+    leaf = n.astype(np.uint64)
+    for i in range(LEADING):
+        leaf[varied] = mix(leaf[varied] + words[edges[:-1][varied] + i])
+    after = place - LEADING
+    parts = [mix(leaf + _sums(np.where((after >= 0) & (after % PARTS == i), placed, np.uint64(0)), edges) + np.uint64(i)) for i in range(PARTS)]
+    held = varied[line_of] & (after >= 0)
+    listed = lambda values, sizes: pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values), mask=pa.array(~varied)
+    )
+    table = pa.table({
+        "text": np.searchsorted(starts, np.arange(len(n)), side="right") - 1,
+        "line": (np.arange(len(n)) - starts[np.searchsorted(starts, np.arange(len(n)), side="right") - 1]).astype(np.int32),
+        "same": same.view(np.int64),
+        "leaf": pa.array(leaf.view(np.int64), mask=~varied),
+        "parts": listed(np.stack(parts, axis=1)[varied].view(np.int64).ravel(), varied * PARTS),
+        "words": listed((words[held] >> np.uint64(48)).astype(np.int32), varied * np.maximum(n - LEADING, 0)),
+    })
+    return table.filter(pa.array(n >= LEAST_WORDS))
 
 
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in slices(batch["text"]):
             part = batch.slice(start, end - start)
-            text_of, line, leaf, parts = file_lines(part["text"])
-            rows = part.select(["id", "body"]).take(pa.array(text_of))
-            keys = pa.FixedSizeListArray.from_arrays(pa.array(parts.view(np.int64).ravel()), PARTS)
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(line.astype(np.int32)), pa.array(leaf.view(np.int64)), keys.cast(pa.list_(pa.int64()))],
-                names=["id", "body", "line", "leaf", "parts"],
-            )
+            filed = file_lines(part["text"]).combine_chunks()
+            rows = pa.Table.from_batches([part.select(["id", "body"])]).take(filed["text"])
+            for name in filed.column_names[1:]:
+                rows = rows.append_column(name, filed[name])
+            yield from rows.combine_chunks().to_batches()
+
+
+def _varied_templates(lines: DataFrame) -> DataFrame:
+    """The templates (``template``) that lines with different words follow, by the hash of those words (``same``)."""
+    spark = lines.sparkSession
+    # Most leaves hold lines with the same words only; they are left out before lines are compared.
+    leaves = lines.where("leaf is not null").groupBy("leaf").agg(F.min("same").alias("least"), F.max("same").alias("most"))
+    shared = lines.join(leaves.where("least < most").select("leaf"), "leaf")
+    kinds = shared.groupBy("same").agg(
+        F.count_distinct("body").alias("n"), F.any_value("parts").alias("parts"), F.any_value("words").alias("words")
+    )
+    kinds = materialize(spark, kinds, "line_templates")
+    filed = kinds.select("same", "n", F.explode("parts").alias("template"))
+    several = filed.groupBy("template").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    several = several.where((F.col("kinds") > 1) & (F.col("n") >= LEAST_DOCUMENTS)).select("template")
+    filed = filed.join(several, "template").join(kinds.select("same", "words"), "same")
+    filed = materialize(spark, filed, "line_templates")
+    common = (
+        filed.select("template", "n", F.posexplode("words").alias("place", "word"))
+        .groupBy("template", "place", "word")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("template", "place")
+        .agg(F.max_by("word", F.struct("n", "word")).alias("word"))
+        .groupBy("template")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("common"))
+    )
+    agreed = F.size(F.filter(F.zip_with("words", "common", lambda a, b: a == b), lambda x: x))
+    return filed.join(common, "template").where(agreed >= COMMON * F.size("words")).select("same", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -81,10 +132,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     body = F.xxhash64(docs[text])
     texts = docs.select(docs[key].cast("long").alias("id"), body.alias("body"), docs[text].alias("text"))
     lines = materialize(spark, texts.where("id is not null").mapInArrow(_file, LINE), "line_templates")
-    # Most leaves hold lines of one text only; they are left out before lines are compared.
-    leaves = lines.groupBy("leaf").agg(F.min("body").alias("least"), F.max("body").alias("most"))
-    shared = lines.join(leaves.where("least < most").select("leaf"), "leaf")
-    found = materialize(spark, shared.select("id", "body", "line", F.explode("parts").alias("template")), "line_templates")
+    least = lines.groupBy("same").agg(F.min("body").alias("least"), F.max("body").alias("most")).where("least < most")
+    equal = lines.join(least.select("same"), "same").select("id", "body", "line", F.col("same").alias("template"))
+    varied = lines.join(_varied_templates(lines), "same").select("id", "body", "line", "template")
+    found = materialize(spark, equal.union(varied), "line_templates")
     recurring = (
         found.groupBy("template")
         .agg(F.min("id").alias("first"), F.count_distinct("body").alias("documents"))

@@ -197,6 +197,20 @@ def test_lines_that_recur_are_dropped_but_for_the_first(spark, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    begun = ["I do not like it", "I do not know him", "I do not want this", "I do not see it"]
+    longer = [f"It was a {' '.join(random.Random(i).sample(['old', 'day', 'town', 'sea', 'law', 'war'], 5))} again of" for i in range(4)]
+    notice = "This page of the {} was last changed by {} and is kept for readers of the {} archive"
+    names = ["Herald", "Courier", "Gazette", "Mirror"]
+    rows = [(i, f"{begun[i]}\n{longer[i]}\n{notice.format(names[i], names[i - 1], names[i - 2])}") for i in range(4)]
+    # A line that shares only every fourth word with the notice is not part of it.
+    other = "This page has one the x y was z q by v and u t for s r of archive p"
+    rows.append((4, other))
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1] and found[4] == other
+    assert all(found[i] == f"{begun[i]}\n{longer[i]}" for i in (1, 2, 3))
+
+
 def test_quality_is_learned_without_labels(spark, nothing):
     say = lambda i: ". ".join(" ".join(words(i * 50 + j, 9)).capitalize() for j in range(8)).replace("x", "") + "."
     good = [(i, say(i)) for i in range(120)]
