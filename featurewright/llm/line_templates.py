@@ -1,8 +1,9 @@
 """Lines that recur across documents, found with a fixed-depth template tree.
 
-A line is filed by its number of words and its leading words; numbers and
-punctuation do not count.  Lines with the same words recur together.  In longer
-lines a name or two may vary: within a leaf, lines that agree on every fourth word,
+Lines with the same words and numbers recur together; the shorter they are, the more
+documents it takes, as short lines also coincide by chance.  From five words on,
+numbers may differ.  In longer lines a name or two may vary too: a line is filed by
+its number of words and its leading words; within a leaf, lines that agree on every fourth word,
 for one of the four ways to count them off, may follow one template, and those that
 have most of its commonest words in their places do.  A template found in enough
 different documents is boilerplate: its first document keeps it, and it is dropped
@@ -26,7 +27,7 @@ from featurewright.session import ship_package
 
 LEADING = 3
 PARTS = 4
-#: Shorter lines recur by chance.
+#: Words from which on numbers may differ.
 LEAST_WORDS = 5
 #: In shorter lines every word counts: 'I do not like it' and 'I do not want it' are no template.
 LEAST_VARIED = 8
@@ -34,8 +35,10 @@ LEAST_VARIED = 8
 COMMON = 2 / 3
 #: Documents that share a template; equal texts count as one document.
 LEAST_DOCUMENTS = 3
+#: Documents that share a line with all its numbers, by the least number of words and numbers in it.
+LEAST_EQUAL = {1: 10, LEAST_WORDS: LEAST_DOCUMENTS, 10: 2}
 
-LINE = "id long, body long, line int, same long, leaf long, parts array<long>, words array<int>"
+LINE = "id long, body long, line int, equal long, least int, same long, leaf long, parts array<long>, words array<int>"
 
 
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -44,19 +47,28 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums[edges[1:]] - sums[edges[:-1]]
 
 
+def _places(line_of: np.ndarray, words: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's number of words and first word, and each word's place in its line and hash there."""
+    n = np.bincount(line_of, minlength=lines)
+    edges = np.concatenate([[0], np.cumsum(n)])
+    place = np.arange(len(words)) - edges[line_of]
+    return n, edges, place, mix(words + mix(place.astype(np.uint64)))
+
+
 def file_lines(texts: pa.Array) -> pa.Table:
-    """Each line of enough words: its text's place, its number there and a hash of its words.
+    """Each line with a letter, or with five numbers: its text's place and its number there.
 
-    Lines that may vary also have their leaf, a hash for each part of the words after
+    With it go a hash of its words and numbers, the documents it takes for them to
+    recur, and, from five words on, a hash of the words alone.  Lines that may vary also have their leaf, a hash for each part of the words after
     the leading ones, and these words in short.
     """
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     starts = lines.offsets.to_numpy() - lines.offsets[0].as_py()
+    n_all, edges, _, placed = _places(*word_hashes(lines.flatten()), starts[-1])
+    equal = mix(_sums(placed, edges) + n_all.astype(np.uint64) + np.uint64(1 << 32))
+    least = np.array([0, *LEAST_EQUAL.values()])[np.searchsorted(list(LEAST_EQUAL), n_all, side="right")]
     line_of, words = word_hashes(lines.flatten(), digits=False)
-    n = np.bincount(line_of, minlength=starts[-1])
-    edges = np.concatenate([[0], np.cumsum(n)])
-    place = np.arange(len(words)) - edges[line_of]
-    placed = mix(words + mix(place.astype(np.uint64)))
+    n, edges, place, placed = _places(line_of, words, starts[-1])
     same = mix(_sums(placed, edges) + n.astype(np.uint64))
     varied = n >= LEAST_VARIED
     leaf = n.astype(np.uint64)
@@ -71,12 +83,14 @@ def file_lines(texts: pa.Array) -> pa.Table:
     table = pa.table({
         "text": np.searchsorted(starts, np.arange(len(n)), side="right") - 1,
         "line": (np.arange(len(n)) - starts[np.searchsorted(starts, np.arange(len(n)), side="right") - 1]).astype(np.int32),
-        "same": same.view(np.int64),
+        "equal": equal.view(np.int64),
+        "least": least.astype(np.int32),
+        "same": pa.array(same.view(np.int64), mask=n < LEAST_WORDS),
         "leaf": pa.array(leaf.view(np.int64), mask=~varied),
         "parts": listed(np.stack(parts, axis=1)[varied].view(np.int64).ravel(), varied * PARTS),
         "words": listed((words[held] >> np.uint64(48)).astype(np.int32), varied * np.maximum(n - LEADING, 0)),
     })
-    return table.filter(pa.array(n >= LEAST_WORDS))
+    return table.filter(pa.array((n > 0) | (n_all >= LEAST_WORDS)))
 
 
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +146,18 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     body = F.xxhash64(docs[text])
     texts = docs.select(docs[key].cast("long").alias("id"), body.alias("body"), docs[text].alias("text"))
     lines = materialize(spark, texts.where("id is not null").mapInArrow(_file, LINE), "line_templates")
-    least = lines.groupBy("same").agg(F.min("body").alias("least"), F.max("body").alias("most")).where("least < most")
-    equal = lines.join(least.select("same"), "same").select("id", "body", "line", F.col("same").alias("template"))
-    varied = lines.join(_varied_templates(lines), "same").select("id", "body", "line", "template")
-    found = materialize(spark, equal.union(varied), "line_templates")
+    under = lambda template, least: F.struct(F.col(template).alias("template"), least.alias("least"))
+    keys = F.array(under("equal", F.col("least")), under("same", F.lit(LEAST_DOCUMENTS)))
+    alike = lines.select("id", "body", "line", F.inline(keys)).where("template is not null")
+    shared = alike.groupBy("template").agg(F.min("body").alias("low"), F.max("body").alias("high")).where("low < high")
+    alike = alike.join(shared.select("template"), "template").select("id", "body", "line", "template", "least")
+    varied = lines.join(_varied_templates(lines), "same").select("id", "body", "line", "template", F.lit(LEAST_DOCUMENTS))
+    found = materialize(spark, alike.union(varied), "line_templates")
     recurring = (
         found.groupBy("template")
-        .agg(F.min("id").alias("first"), F.count_distinct("body").alias("documents"))
-        .where(F.col("documents") >= LEAST_DOCUMENTS)
+        .agg(F.min("id").alias("first"), F.count_distinct("body").alias("documents"), F.max("least").alias("least"))
+        .where(F.col("documents") >= F.col("least"))
+        .select("template", "first")
     )
     dropped = (
         found.join(recurring, "template")

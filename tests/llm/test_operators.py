@@ -211,6 +211,16 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert all(found[i] == f"{begun[i]}\n{longer[i]}" for i in (1, 2, 3))
 
 
+def test_equal_lines_recur_by_their_length(spark):
+    notice, long, number = "All rights kept.", "We thank all 12 readers who sent us letters about the harbour", "12"
+    own = lambda i: " ".join(words(i + 700, 12)).translate(str.maketrans("0123456789", "abcdefghij"))  # numbers may differ
+    rows = [(i, f"{own(i)}\n{notice}\n{number}") for i in range(12)] + [(i, f"{own(i)}\n{long}\nNot so.") for i in (20, 21)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1] and found[20] == rows[12][1]
+    assert all(found[i] == f"{own(i)}\n{number}" for i in range(1, 12))  # a number alone says too little
+    assert found[21] == f"{own(21)}\nNot so."
+
+
 def test_quality_is_learned_without_labels(spark, nothing):
     say = lambda i: ". ".join(" ".join(words(i * 50 + j, 9)).capitalize() for j in range(8)).replace("x", "") + "."
     good = [(i, say(i)) for i in range(120)]
