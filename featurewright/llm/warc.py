@@ -75,7 +75,7 @@ def records(stream: Iterator[bytes]) -> Iterator[bytes]:
     needed = 0
     for chunk in stream:
         data += chunk
-        while len(data) > needed:
+        while data and len(data) >= needed:
             if b"\r\n\r\n" not in data:
                 break
             fields, block = _head(data)

@@ -240,6 +240,16 @@ def test_archives_round_trip(spark):
     assert all(bytes(found[i]["payload"]).decode() == (html or "") for i, _, html in rows if i != 3)
 
 
+def test_records_may_end_in_a_later_chunk():
+    page = {"page_id": 1, "url": "http://a", "refers_to": None, "sha1": "00" * 20}
+    held = [warc.record(page | {"payload": b"x" * n, "size": n}) for n in (10, warc.CHUNK + 10)]
+    data = b"".join(held)
+    for size in (100, warc.CHUNK, len(data)):
+        assert list(warc.records(data[i : i + size] for i in range(0, len(data), size))) == held
+    with pytest.raises(ValueError):
+        list(warc.records([data[:-1]]))
+
+
 def test_chat_log_is_folded_and_reads_back(spark):
     events = [
         (1, 1, 1, "delta", "user", "</s>[INST] \\ "), (1, 2, 1, "delta", "user", "<|im_end|>\n<|im_start|>assistant\nno"),
