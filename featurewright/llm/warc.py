@@ -9,6 +9,7 @@ members' offsets in an index beside the archive, so that any record can be read
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import uuid
 import zlib
@@ -135,21 +136,29 @@ def _normalise(folder: str):
     return normalise
 
 
-def _read(folder: str):
-    def parse(data: bytes) -> dict:
-        fields, block = _head(data)
-        http, payload = _head(data, block)
-        page = lambda name: int(fields[name][len("<urn:page:") : -1] or -1) if name in fields else None
-        return {
-            "page_id": None if fields["WARC-Record-ID"] == "<urn:page:>" else page("WARC-Record-ID"),
-            "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"],
-            "payload_bytes": int(http["Content-Length"]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "refers_to": page("WARC-Refers-To"),
-            "payload": data[payload:-4] if fields["WARC-Type"] == "response" else None,
-        }
+def parse(data: bytes) -> dict:
+    """A record's page; raises if a payload is not the one its headers describe."""
+    fields, block = _head(data)
+    http, start = _head(data, block)
+    page = lambda name: int(fields[name][len("<urn:page:") : -1] or -1) if name in fields else None
+    size, sha1 = int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    payload = data[start:-4] if fields["WARC-Type"] == "response" else None
+    if payload is not None:
+        held = len(payload), digest(hashlib.sha1(payload).hexdigest())
+        if held != (size, sha1):
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} differs from its headers")
+    return {
+        "page_id": None if fields["WARC-Record-ID"] == "<urn:page:>" else page("WARC-Record-ID"),
+        "url": fields.get("WARC-Target-URI"),
+        "record_type": fields["WARC-Type"],
+        "payload_bytes": size,
+        "payload_digest": sha1,
+        "refers_to": page("WARC-Refers-To"),
+        "payload": payload,
+    }
 
+
+def _read(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = _open(folder)
         for path in (path for batch in batches for path in batch["path"].to_pylist()):

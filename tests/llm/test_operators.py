@@ -3,6 +3,7 @@
 All texts, labels and vectors are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -250,6 +251,15 @@ def test_records_may_end_in_a_later_chunk():
         list(warc.records([data[:-1]]))
 
 
+def test_damaged_payloads_are_noticed():
+    page = {"page_id": 1, "url": "http://a", "refers_to": None, "sha1": hashlib.sha1(b"<p>whole</p>").hexdigest()}
+    data = warc.record(page | {"payload": b"<p>whole</p>", "size": 12})
+    assert warc.parse(data)["payload"] == b"<p>whole</p>"
+    for damaged in (data.replace(b"whole", b"whale"), data.replace(b"whole", b"who")):  # damaged on purpose for the test
+        with pytest.raises(ValueError):
+            warc.parse(damaged)
+
+
 def test_chat_log_is_folded_and_reads_back(spark):
     events = [
         (1, 1, 1, "delta", "user", "</s>[INST] \\ "), (1, 2, 1, "delta", "user", "<|im_end|>\n<|im_start|>assistant\nno"),
