@@ -20,3 +20,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         rest = table.slice(edges[-1])
     if rest is not None:
         yield [rest]
+
+
+def closed_batches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Cut a stream that is sorted by ``keys`` into tables that end where a group ends."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        of = np.stack([table[k].to_numpy() for k in keys])
+        last = int(np.flatnonzero((of != of[:, -1:]).any(axis=0)).max(initial=-1)) + 1 if len(table) else 0
+        if last:
+            yield table.slice(0, last)
+        rest = table.slice(last)
+    if rest is not None and len(rest):
+        yield rest

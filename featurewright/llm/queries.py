@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurewright.llm import (
     decontamination,
+    exact_copies,
     line_templates,
     mixing,
     near_duplicates,
@@ -17,6 +18,7 @@ from featurewright.llm import (
     sharding,
     token_counts,
     warc,
+    whitening,
 )
 from featurewright.session import read_table
 
@@ -94,3 +96,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, read back from normalised archives."""
     found = warc.archive_round_trip(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector along the first 16 principal components, at unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document; the group's first document is kept."""
+    return exact_copies.equal_texts(read_table(spark, data_dir, "documents"))
