@@ -314,7 +314,7 @@ def trip_distinct_daily_approx(spark: SparkSession, data_dir: str, rsd: float =
     """Approximate distinct trips (HyperLogLog++, relative sd ``rsd``) and exact rows per pickup date."""
     trips = read_trips(spark, data_dir)
     return trips.groupBy(utc_date("tpep_pickup_datetime").alias("pickup_date")).agg(
-        F.approx_count_distinct("trip_id", rsd).alias("approx_trips"),
+        F.approx_count_distinct("trip_id", rsd).cast("double").alias("approx_trips"),
         F.count(F.lit(1)).alias("rows"),
     )
 

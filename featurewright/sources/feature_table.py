@@ -241,7 +241,7 @@ def write_features(
         for values in touched:
             one = F.lit(True)
             for c, v in zip(parts, values):
-                one = one & (F.col(c) == F.lit(v))
+                one = one & F.col(c).eqNullSafe(F.lit(v))
             cond = cond | one
         old = old.where(cond)
     merged = old.join(new.select(*keys), on=keys, how="left_anti").unionByName(new)
@@ -254,6 +254,20 @@ def write_features(
         .parquet(table.path)
     )
     _write_metadata(spark, table)  # overwriting a table without partitions removes it
+    filled = {tuple(r) for r in staged.select(*parts).distinct().collect()} if parts else set()
     delete_path(spark, staging)
     _register(spark, table)
+    for values in set(touched) - filled if parts else ():
+        _clear_partition(spark, table, values)
     return table
+
+
+def _clear_partition(spark: SparkSession, table: FeatureTable, values: Sequence) -> None:
+    """Leave a partition without rows; overwriting with merged rows skips partitions that get none."""
+    spec = ", ".join(
+        f"`{c}` = NULL" if v is None else f"`{c}` = '{str(v).replace(chr(39), chr(39) * 2)}'"
+        for c, v in zip(table.partition_columns, values, strict=True)
+    )
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in table.schema.fields if f.name not in table.partition_columns)
+    quoted = ".".join(f"`{p}`" for p in table.name.split("."))
+    spark.sql(f"INSERT OVERWRITE {quoted} PARTITION ({spec}) SELECT {nothing} WHERE false")
