@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from featurewright.session import ship_package
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -78,6 +79,21 @@ class Network:
     def to_json(self) -> str:
         return json.dumps({"sizes": self.sizes, "params": [p.tolist() for p in self.params]})
 
+    @staticmethod
+    def from_json(text: str) -> "Network":
+        saved = json.loads(text)
+        return Network(saved["sizes"], [np.array(p) for p in saved["params"]])
+
+
+def batch_predictor(net: Network):
+    """A function from an array column to predictions; each Python worker sets the network up once."""
+    text = net.to_json()
+
+    def load():
+        return Network.from_json(text).predict
+
+    return predict_batch_udf(load, return_type=DoubleType(), batch_size=4096, input_tensor_shapes=[[net.sizes[0]]])
+
 
 def _optimizer_step(name, params, grads, state, lr, t):
     """One Adam or Adadelta update (in place)."""

@@ -35,3 +35,24 @@ def test_sweep_draws_stay_in_space():
     for d in draws:
         assert 10 <= d["dense_l1"] <= 30 and 10 <= d["dense_l2"] <= 30
         assert 0.0067 < d["learning_rate"] <= 1.0 and d["optimizer"] in ("Adam", "Adadelta")
+
+
+def test_saved_model_values_blocks_without_a_target(spark, tmp_path):
+    rows = [(1, *range(8), 2.0), (2, *range(8), None), (3, *range(7), None, 1.0), (4, *range(7), float("nan"), 1.0)]
+    names = ["block_id", *housing.FEATURES, housing.TARGET]
+    blocks = spark.createDataFrame([(i, *[None if v is None else float(v) for v in r]) for i, *r in rows], ", ".join(f"{n} double" for n in names).replace("block_id double", "block_id int"))
+    scaler = housing.Standardizer({f: 1.0 for f in housing.FEATURES}, {f: 2.0 for f in housing.FEATURES})
+    model = housing.HousingModel(scaler, Network.init([8, 5, 1], seed=1))
+    model.save(spark, str(tmp_path / "model"))
+    found = {r.block_id: r.prediction for r in housing.HousingModel.load(spark, str(tmp_path / "model")).score(blocks).collect()}
+    expected = model.network.predict((np.arange(8.0)[None] - 1) / 2)[0]
+    assert abs(found[1] - expected) < 1e-12 and found[2] == found[1] and found[3] is found[4] is None
+
+
+def test_end_to_end_job_beats_the_mean(spark, sf001, monkeypatch):
+    monkeypatch.setattr(housing, "SWEEP_TRIALS", 2)
+    monkeypatch.setattr(housing, "SWEEP_EPOCHS", 2)
+    rows = housing.housing_value_end_to_end(spark, sf001).toPandas()
+    assert rows["block_id"].is_unique and set(rows["split"].dropna()) == {"train", "test"}
+    test, mean = rows[rows["split"] == "test"], rows[rows["split"] == "train"][housing.TARGET].mean()
+    assert ((test["prediction"] - test[housing.TARGET]) ** 2).mean() < ((test[housing.TARGET] - mean) ** 2).mean()

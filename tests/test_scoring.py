@@ -93,3 +93,24 @@ def test_validation_matches_reference_sql(spark, request, which):
 
     d = request.getfixturevalue(which)
     assert_same_rows(scoring.scoring_input_validate(spark, d), reference_sql("scoring_signature_checks"), d)
+
+
+def test_drift_compares_each_month_with_the_training_values(spark, sf001):
+    found = scoring.scoring_feature_drift(spark, sf001).collect()
+    records = scoring.scoring_request_decode(spark, sf001).selectExpr("date_format(received_at, 'yyyy-MM') m").groupBy("m").count().collect()
+    assert {(r.month, r.feature): r.records for r in found} == {(r.m, f): r["count"] for r in records for f in scoring.FEATURES}
+    assert all(r.missing <= r.records and (r.distance is None or 0 <= r.distance <= 1) for r in found)
+
+
+def test_served_numbers(spark):
+    # Responses made up for the test, including deliberately malformed ones.
+    texts = ['[0.5, 1, "0.25", null, 1e-3]', "[]", '{"a": 1}', "[0.5", None, "oops"]
+    found = [r.n for r in spark.createDataFrame([(t,) for t in texts], "t string").select(scoring.served_numbers(F.col("t")).alias("n")).collect()]
+    assert found[0] == [0.5, 1.0, None, None, 1e-3] and found[1] == [] and found[2:] == [None] * 4
+
+
+def test_served_predictions_meet_the_model(spark, sf001):
+    rows = scoring.served_prediction_agreement(spark, sf001).collect()
+    assert rows and all(0 <= r.model_prediction <= 1 for r in rows)
+    assert any(r.served_prediction is not None for r in rows)
+    assert all((r.difference is None) == (r.served_prediction is None) for r in rows)
