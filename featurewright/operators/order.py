@@ -79,43 +79,27 @@ def global_running_sum(
     return res.drop("_range", "_place", "_v")
 
 
-PREFIX_BUCKETS = 64
-
-
-def grouped_prefix_sums(
-    df: DataFrame,
-    groups: Sequence[str],
-    bucket_col: str,
-    order_by: Sequence[str],
-    values: dict[str, Column],
-    buckets: int = PREFIX_BUCKETS,
-) -> DataFrame:
+def grouped_prefix_sums(df: DataFrame, groups: Sequence[str], order_by: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Add ``<name>_before`` = sum of each value over the earlier rows of the same group.
 
-    Rows are ordered by ``order_by`` within each group (a total order whose
-    leading key is the numeric ``bucket_col``).  Each group is cut into value
-    ranges of ``bucket_col`` (bounds from ``percentile_approx``), each range is
-    summed by its own window task, and ranges are shifted by the totals of
-    earlier ranges, so a large group never lands in one task.
+    Rows are ordered by ``order_by`` within each group.  The whole table is dealt into
+    ranges of group and order, as many as there are shuffle partitions, so a large group
+    is shared out over many tasks; each range is shifted by what its groups hold in
+    earlier ranges.
     """
     g = list(groups)
-    if not g:
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
-    names = list(values)
-    base = df.select("*", *[values[n].alias(f"_v_{n}") for n in names])
-    cut = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*g).agg(F.percentile_approx(F.col(bucket_col).cast("double"), cut, 10 * buckets).alias("_bounds"))
-    bucketed = base.join(bounds, on=g, how="inner").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b <= F.col(bucket_col).cast("double")))
-    ).drop("_bounds")
-    totals = bucketed.groupBy(*g, "_b").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    placed = in_ranges(df.sparkSession, df.withColumns({f"_v_{n}": v for n, v in values.items()}), [*g, *order_by])
+    totals = placed.groupBy("_range", *g).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    ranges_before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *g, "_b", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in names]
+        F.col("_range").alias("_g_range"), *[F.col(c).alias(f"_g_{c}") for c in g],
+        *[F.coalesce(F.sum(f"_t_{n}").over(ranges_before), F.lit(0)).alias(f"_o_{n}") for n in values],
     )
-    w = Window.partitionBy(*g, "_b").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(offsets, on=g + ["_b"], how="inner").select(
-        *df.columns,
-        *[(F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(w), F.lit(0))).alias(f"{n}_before") for n in names],
+    same = placed["_range"] == offsets["_g_range"]
+    for c in g:
+        same = same & placed[c].eqNullSafe(offsets[f"_g_{c}"])
+    rows_before = Window.partitionBy(placed["_range"], *g).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(offsets, same).select(
+        *[placed[c] for c in df.columns],
+        *[(F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(rows_before), F.lit(0))).alias(f"{n}_before") for n in values],
     )
-    return out.drop("_all") if "_all" in g else out

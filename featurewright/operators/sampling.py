@@ -50,7 +50,7 @@ def stratified_split(
     labeled = df.where(F.col(label).isNotNull())
     # Rank on (key, label) only, so wide rows are shuffled once, by the final join.
     keys = labeled.select(key, label).withColumn("_h", unit_hash(seed, key))
-    ranked = grouped_prefix_sums(keys, [label], "_h", ["_h", key], {"_rank": F.lit(1)})
+    ranked = grouped_prefix_sums(keys, [label], ["_h", key], {"_rank": F.lit(1)})
     sizes = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     joined = ranked.join(sizes, label, "inner")
     expr: Column = F.lit(names[-1])

@@ -54,7 +54,7 @@ def test_running_total_skips_missing(spark):
 def test_exact_quantiles_interpolate(spark):
     vals = [(g, float(v)) for g in ("a", "b") for v in range(1, 101)] + [("c", 7.0), ("d", None)]
     df = spark.createDataFrame(vals, "g string, v double")
-    got = {r.g: (r.n, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5], ["q1", "q2"], buckets=4).collect()}
+    got = {r.g: (r.n, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5], ["q1", "q2"]).collect()}
     assert got["a"] == (100, 25.75, 50.5)
     assert got["c"] == (1, 7.0, 7.0)
     assert "d" not in got
