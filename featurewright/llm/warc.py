@@ -91,12 +91,19 @@ def records(stream: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _inflated(file) -> Iterator[bytes]:
-    inflate = zlib.decompressobj(GZIP)
+    """The bytes of all gzip members of a file, one after the other; raises if the last one is cut off."""
+    inflate = None
     while chunk := file.read(CHUNK):
         while chunk:
+            inflate = inflate or zlib.decompressobj(GZIP)
             yield inflate.decompress(chunk, CHUNK)
             chunk = inflate.unconsumed_tail
-    yield inflate.flush()
+            if inflate.eof:  # zeros may fill up the space between members
+                chunk, inflate = inflate.unused_data.lstrip(b"\0"), None
+    if inflate:
+        yield inflate.flush()
+        if not inflate.eof:
+            raise ValueError("the archive's last gzip member is cut off")
 
 
 def _write_streams(folder: str):
@@ -121,7 +128,7 @@ def _write_streams(folder: str):
 def _normalise(folder: str):
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
-        for source in (path for batch in batches for path in batch["path"].to_pylist()):
+        for source, held in ((f["path"], f["records"]) for batch in batches for f in batch.to_pylist()):
             path, at, index = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, []
             with system.open_input_stream(source, compression=None) as old, system.open_output_stream(path, compression=None) as new:
                 for data in records(_inflated(old)):
@@ -129,6 +136,8 @@ def _normalise(folder: str):
                     new.write(member)
                     index.append({"id": _head(data)[0]["WARC-Record-ID"], "offset": at, "length": len(member)})
                     at += len(member)
+            if held is not None and held != len(index):
+                raise ValueError(f"{source} holds {len(index)} records instead of {held}")
             with system.open_output_stream(f"{path}.index", compression=None) as file:
                 file.write("".join(json.dumps(x) + "\n" for x in index).encode())
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [len(index)]})
@@ -211,7 +220,11 @@ def write_monolithic(pages: DataFrame, folder: str, key: str = "page_id", url: s
 
 
 def normalise(files: DataFrame, folder: str) -> DataFrame:
-    """Rewrite the archives listed in ``files`` into ``folder`` with a gzip member and an index line for each record."""
+    """Rewrite the archives listed in ``files`` into ``folder`` with a gzip member and an index line for each record.
+
+    ``files`` has a ``path`` and the number of ``records`` that must be found there (null: any).
+    An archive may have one gzip member or many.
+    """
     spread = files.repartition(max(1, files.count()), "path")
     return materialize(files.sparkSession, spread.mapInArrow(_normalise(folder), FILES), "warc")
 
