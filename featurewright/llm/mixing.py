@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_COPIES = 3
+#: Parts of a cell; a fixed number, so that the same rows are taken under any session settings.
+SALTS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -83,11 +85,10 @@ def mix_sources(
         word_count(docs[text]).alias("size"),
     )
     # Cells order each source by size in steps of a twelfth of an octave; salts keep every cell small.
-    salts = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cell = ["of", "step", "salt"]
     work = work.withColumns({
         "step": F.floor(F.log2(F.col("size") + 1) * 12).cast("int"),
-        "salt": F.pmod(F.xxhash64("key"), F.lit(salts)).cast("int"),
+        "salt": F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int"),
     })
     cells = work.groupBy(*cell).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
 

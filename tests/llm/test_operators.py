@@ -82,6 +82,10 @@ def test_mix_reaches_targets_within_the_largest_document(docs, nothing):
         assert abs(taken - held[0]["target"]) <= 2 * max(r["size"] for r in held)
     assert sum(held[0]["target"] for held in by_source.values()) == pytest.approx(sum(r["size"] for r in rows))
     assert mixing.mix_sources(nothing).count() == 0
+    before = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    docs.sparkSession.conf.set("spark.sql.shuffle.partitions", "37")
+    assert sorted(map(str, mixing.mix_sources(docs).collect())) == sorted(map(str, rows))
+    docs.sparkSession.conf.set("spark.sql.shuffle.partitions", before)
     assert mixing.capped_shares([10, 10, 80], [3, 3, 1]) == [30.0, 30.0, 40.0]
 
 
