@@ -164,19 +164,41 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {50: 50, 51: 50}
 
 
-def test_vector_links_match_all_cosines(spark):
+@pytest.mark.parametrize("move", [near_vectors.MOVE, 0])  # without a cost of moving rows, cells are cut small
+def test_vector_links_match_all_cosines(spark, monkeypatch, move):
+    monkeypatch.setattr(near_vectors, "MOVE", move)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 9)
     draw = np.random.default_rng(3)
     centre = draw.standard_normal((6, 16))
     vectors = [(c + 0.05 * draw.standard_normal(16)).tolist() for c in centre for _ in range(20)]
-    rows = [(i, v, i % 2) for i, v in enumerate(vectors)] + [(200, vectors[0], 0), (201, vectors[0], None)]
-    rows += [(202, None, 0), (203, [0.0] * 16, 0), (204, [float("nan")] * 16, 0), (205, [None] * 16, 0), (206, [], 0)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vector_links(table).collect()}
-    good = [(i, np.array(v), l) for i, v, l in rows if i <= 200]
-    near = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.98
-    for i, v, label in good:
-        assert found[i][0] == sum(near(v, w) for j, w, other in good if j != i and other == label)
-    assert all(found[i] == (0, i) for i in range(201, 207)) and len(found) == len(rows)
+    rows = [(i, v, i % 2) for i, v in enumerate(vectors)] + [(200, vectors[0], 0), (7, vectors[40], 0), (7, vectors[40], 0)]
+    odd = [(201, vectors[0], None), (202, None, 0), (203, [0.0] * 16, 0), (204, [float("nan")] * 16, 0), (205, [None] * 16, 0)]
+    odd += [(206, [], 0), (None, vectors[0], 0)]
+    schema = "vec_id long, embedding array<double>, label int, n_links string"
+    table = spark.createDataFrame([(*r, "clash") for r in rows + odd], schema)
+    units = np.array([np.array(v) / np.linalg.norm(v) for _, v, _ in rows])
+    labels = np.array([label for *_, label in rows])
+    near = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    reach = near.copy()
+    while (wider := reach @ reach).sum() > reach.sum():
+        reach = wider
+    ids = np.array([i for i, *_ in rows])
+    expected = [(int(ids[i]), int(near[i].sum()) - 1, int(ids[reach[i]].min())) for i in range(len(rows))]
+    expected += [(i, 0, i) for i, *_ in odd]
+    found = [tuple(r) for r in near_vectors.near_vector_links(table).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert near_vectors.near_vector_links(table.limit(0)).count() == 0
+
+
+def test_pairs_at_the_limit_meet_in_some_table():
+    draw = np.random.default_rng(8)
+    one, other = draw.standard_normal((2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other *= np.sqrt(1 - 0.98**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    for depth in (3, 9, 18):
+        met = [near_vectors.cells(one, t, [depth]) == near_vectors.cells(0.98 * one + other, t, [depth]) for t in range(near_vectors.tables_needed(depth))]
+        assert np.any(met, axis=0).mean() > 0.995
 
 
 def test_tokens_equal_the_library(docs):
