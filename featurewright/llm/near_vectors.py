@@ -45,7 +45,7 @@ UNMET = 1e-3
 #: Numbers of directions that may make a cell.
 DEPTHS = range(0, 34, 3)
 #: Comparisons that take as long as moving one row to one more table.
-MOVE = 300
+MOVE = 1000
 BLOCK_ROWS = 1024
 PAIRS_AT_ONCE = 1 << 16
 
