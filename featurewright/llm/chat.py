@@ -55,15 +55,19 @@ def render_chats(messages: DataFrame) -> DataFrame:
     """One training text for each conversation.
 
     Returns ``conversation``, ``formatted`` and ``loss``, the spans of ``formatted``
-    (``start`` from 0 and ``length``, in code points) that hold assistant texts.
+    (``start`` from 0 and ``length``, in code points) that hold assistant texts; each
+    also names its ``turn`` and where it begins in it (``offset``), both from 0.
     A conversation becomes one row, so its whole text must fit a task.
     """
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     parts = messages.select("conversation", "place", "message", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     parts = parts.withColumn("turn", F.concat("head", "body", F.lit(END)))
-    earlier = Window.partitionBy("conversation").orderBy("place", "message").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("conversation").orderBy("place", "message")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("turn")).over(earlier), F.lit(0)) + F.length("head")
-    span = F.when(F.col("role") == "assistant", F.struct(start.alias("start"), F.length("body").alias("length")))
+    turn = (F.row_number().over(order) - 1).alias("turn")
+    span = F.struct(start.alias("start"), F.length("body").alias("length"), turn, F.length("head").alias("offset"))
+    span = F.when(F.col("role") == "assistant", span)
     placed = parts.select("conversation", F.struct("place", "message", "turn", span.alias("span")).alias("part"))
     chats = placed.groupBy("conversation").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return chats.select(
@@ -83,7 +87,11 @@ def read_chats(chats: DataFrame) -> DataFrame:
     head = r"(?s)^<\|im_start\|>((?:[^\\\n]|\\.)*+)\n(.*)$"
     part = lambda t, i: unescape(F.regexp_extract(t, head, i))
     turns = F.transform(marked, lambda t: F.struct(part(t, 1).alias("role"), part(t, 2).alias("text")))
-    trained = F.transform("loss", lambda s: unescape(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"])))
+    # Spans are cut from their turns: counting from the start of a long conversation for each would take ever longer.
+    cut = lambda chat: F.transform(
+        chat["loss"], lambda s: unescape(F.substring(chat["marked"][s["turn"]], s["offset"] + 1, s["length"]))
+    )
+    trained = F.transform(F.array(F.struct("loss", marked.alias("marked"))), cut)[0]
     return chats.select("conversation", turns.alias("turns"), F.array_join(trained, "").alias("trained"), "formatted")
 
 
