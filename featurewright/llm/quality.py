@@ -60,6 +60,20 @@ def _classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _CLASSES[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]], edges - edges[0]
 
 
+def _before(values: np.ndarray, edges: np.ndarray, first: int = 0) -> np.ndarray:
+    """The value before each place; ``first`` where a text begins."""
+    found = np.roll(values, 1)
+    found[edges[:-1][np.diff(edges) > 0]] = first
+    return found
+
+
+def _after(values: np.ndarray, edges: np.ndarray, last: int = 0) -> np.ndarray:
+    """The value after each place; ``last`` where a text ends."""
+    found = np.roll(values, -1)
+    found[edges[1:][np.diff(edges) > 0] - 1] = last
+    return found
+
+
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Sums of ``values`` within each text."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[edges])
@@ -83,12 +97,9 @@ def rule_votes(texts: pa.Array) -> np.ndarray:
     classes, edges = _classes(texts)
     marks = classes > LINE_END
     odd = marks & ~np.isin(classes, _CLASSES[list(ORDINARY)])
-    runs = marks.copy()
-    runs[1:] &= ~marks[:-1]
-    runs[:-1] &= marks[1:]
-    runs[-1:] = False
-    ends = np.isin(classes, _CLASSES[list(b".?!")])
-    ends[:-1] &= (classes[1:] == SPACE) | (classes[1:] == LINE_END)
+    runs = marks & ~_before(marks, edges) & _after(marks, edges)
+    following = _after(classes, edges, LINE_END)
+    ends = np.isin(classes, _CLASSES[list(b".?!")]) & ((following == SPACE) | (following == LINE_END))
     words, again = _word_totals(texts)
     letters = np.maximum(_sums((classes == LOWER) | (classes == UPPER), edges), 1)
     sentences = _sums(ends, edges) / np.maximum(words, 1)
@@ -105,14 +116,15 @@ def rule_votes(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def vote_codes(texts: pa.Array) -> np.ndarray:
     """The votes on each text as one number, a base-3 digit for each rule."""
+    return (rule_votes(texts) @ 3 ** np.arange(RULES)).astype(np.int32)
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in slices(batch["text"]):
-            part = batch.slice(start, end - start)
-            votes = rule_votes(part["text"])
-            code = votes @ 3 ** np.arange(votes.shape[1])
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(code.astype(np.int32))], names=["id", "votes"])
+            yield pa.RecordBatch.from_arrays([pa.array(vote_codes(batch["text"].slice(start, end - start)))], names=["votes"])
 
 
 def combine_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -139,19 +151,17 @@ def combine_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     return belongs[:, 0]
 
 
-def _patterns(classes: np.ndarray) -> np.ndarray:
+def _patterns(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The hashed feature of the three bytes that end at each place."""
-    patterns = classes.copy()
-    patterns[1:] += classes[:-1] << 6
-    patterns[2:] += classes[:-2] << 12
-    return _SLOTS[patterns]
+    one = _before(classes, edges)
+    return _SLOTS[classes + (one << 6) + (_before(one, edges) << 12)]
 
 
 def pattern_shares(texts: pa.Array) -> np.ndarray:
     """Features of each text: shares of hashed three-character patterns, and last of repeated words."""
     classes, edges = _classes(texts)
     of = np.repeat(np.arange(len(texts)) * FEATURES, np.diff(edges))
-    found = np.bincount(of + _patterns(classes), minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
+    found = np.bincount(of + _patterns(classes, edges), minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
     shares = found / np.maximum(np.diff(edges), 1)[:, None]
     words, again = _word_totals(texts)
     shares[:, -1] = again / np.maximum(words, 1)
@@ -162,17 +172,24 @@ def pattern_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """``pattern_shares(texts) @ weights`` without the features in between."""
     classes, edges = _classes(texts)
     words, again = _word_totals(texts)
-    shown = _sums(weights[_patterns(classes)], edges) / np.maximum(np.diff(edges), 1)
+    # Each text is summed on its own, so its score does not depend on the texts read with it.
+    shown = np.add.reduceat(np.append(weights[_patterns(classes, edges)], 0.0), edges[:-1]) if len(texts) else np.zeros(0)
+    shown = np.where(np.diff(edges) > 0, shown, 0.0) / np.maximum(np.diff(edges), 1)
     return shown + weights[-1] * again / np.maximum(words, 1)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in slices(batch["text"]):
-            part = batch.slice(start, end - start)
-            values = pa.array(pattern_shares(part["text"]).ravel())
-            rows = pa.FixedSizeListArray.from_arrays(values, FEATURES).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([part["good"], rows], names=["good", "shares"])
+def _features(good: np.ndarray):
+    """Features of each text, with the probability in ``good`` that its votes give it."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch["text"]):
+                texts = batch["text"].slice(start, end - start)
+                values = pa.array(pattern_shares(texts).ravel())
+                rows = pa.FixedSizeListArray.from_arrays(values, FEATURES).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([pa.array(good[vote_codes(texts)]), rows], names=["good", "shares"])
+
+    return describe
 
 
 def _scorer(weights: np.ndarray, intercept: float, text: str, columns: list[str]):
@@ -195,16 +212,17 @@ def score_quality(
     """Add ``quality``, the probability that a document is good, to the columns ``carry`` (all by default).
 
     Votes are counted over all documents; the scorer is trained on a sample of about
-    ``training_rows`` of them, drawn by a hash of ``key``.  Null and blank texts score 0.
+    ``training_rows`` of them, drawn by a hash of ``key``, or of the text where the key is null.  Repeated rows count
+    and are scored like any others.  Null and blank texts score 0.
     If the rules see only good or only bad documents, the sample has one class and all
     scores follow it.  An input column named ``quality`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     columns = [c for c in (carry or docs.columns) if c != "quality"]
-    judged = docs.select(docs[key].cast("string").alias("id"), docs[text].alias("text")).where(F.trim("text") != "")
-    judged = judged.mapInArrow(_judge, "id string, votes int")
-    judged = materialize(spark, judged, "quality")
+    texts = docs.select(F.coalesce(docs[key].cast("string"), docs[text]).alias("id"), docs[text].alias("text"))
+    texts = texts.where(F.trim("text") != "")
+    judged = texts.select("text").mapInArrow(_judge, "votes int")
     counts = sorted((r["votes"], r["count"]) for r in judged.groupBy("votes").count().collect())
     chosen = [docs[c] for c in dict.fromkeys([*columns, text])]
     fields = StructType([f for c in columns for f in docs.schema.fields if f.name == c]).add("quality", "double")
@@ -212,13 +230,13 @@ def score_quality(
         return docs.select(*chosen).mapInArrow(_scorer(np.zeros(FEATURES), 0.0, text, columns), fields)
 
     codes, sizes = (np.array(x) for x in zip(*counts, strict=True))
-    good = combine_votes(codes[:, None] // 3 ** np.arange(RULES) % 3, sizes)
-    posterior = spark.createDataFrame([(int(v), float(p)) for v, p in zip(codes, good, strict=True)], "votes int, good double")
+    good = np.zeros(3**RULES)
+    good[codes] = combine_votes(codes[:, None] // 3 ** np.arange(RULES) % 3, sizes)
     share = min(1.0, training_rows / sizes.sum())
     drawn = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1 << 30)) < int(share * (1 << 30))
-    texts = docs.select(docs[key].cast("string").alias("id"), docs[text].alias("text")).where(drawn)
-    sample = texts.join(judged.where(drawn).distinct(), "id").join(F.broadcast(posterior), "votes").select("good", "text")
-    sample = materialize(spark, sample.mapInArrow(_features, "good double, shares array<double>"), "quality")
+    sample = texts.where(drawn).select("text").mapInArrow(_features(good), "good double, shares array<double>")
+    # The sample is bounded; in one sorted partition its sums, and so the scores, are the same in every run.
+    sample = materialize(spark, sample, "quality").coalesce(1).sortWithinPartitions("good", "shares")
     # A document counts as good and as bad, weighted by the probability of each.
     classes = F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label")
     rows = sample.select(array_to_vector("shares").alias("features"), "good", classes)

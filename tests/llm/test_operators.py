@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from featurewright.llm import (
@@ -248,6 +249,26 @@ def test_equal_lines_recur_by_their_length(spark):
     assert found[21] == f"{own(21)}\nNot so."
 
 
+def test_short_lines_of_code_and_dialogue_stay(spark):
+    """Short lines go only where they open or close texts."""
+    own = lambda i: " ".join(words(i + 900, 12)).translate(str.maketrans("0123456789", "abcdefghij"))
+    code = lambda i: f"def {own(i).split()[0]}(x):\n    if x:\n        return None\n    for i in range(len(x)):\n        continue\n    else:\n        return None"
+    talk = lambda i: f"{own(i)}\nI do not know.\nWhy do you ask me that?\n{own(i + 50)}"
+    notices = lambda i: f"Read more in our archive.\n{own(i + 100)}\nAll rights kept.\n"
+    rows = [(i, code(i)) for i in range(12)] + [(20 + i, talk(i)) for i in range(12)] + [(40 + i, notices(i)) for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(table).collect()}
+    assert all(found[i] == text for i, text in rows if i <= 40)
+    assert all(found[40 + i] == f"{own(i + 100)}\n" for i in range(1, 12))
+
+
+def test_texts_of_many_recurring_lines(spark):
+    shared = "\n".join(" ".join(words(i, 12)).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(20000))
+    table = spark.createDataFrame([(1, shared, 5), (2, f"\n{shared}\nown\n", 6)], "doc_id long, text string, n_dropped int")
+    found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(table).collect()}
+    assert found == {1: (shared, 0), 2: ("\nown\n", 20000)}
+
+
 def test_quality_is_learned_without_labels(spark, nothing):
     say = lambda i: ". ".join(" ".join(words(i * 50 + j, 9)).capitalize() for j in range(8)).replace("x", "") + "."
     good = [(i, say(i)) for i in range(120)]
@@ -257,6 +278,9 @@ def test_quality_is_learned_without_labels(spark, nothing):
     assert np.mean([found[i] >= quality.KEPT for i, _ in good]) > 0.97
     assert np.mean([found[i] < quality.KEPT for i, _ in bad]) > 0.9
     assert found[900] == found[901] == 0 and quality.score_quality(nothing).count() == 0
+    unnamed = quality.score_quality(table.withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert {r["doc_id"] for r in unnamed} == {None} and 110 < sum(r["quality"] >= quality.KEPT for r in unnamed) < 130
+    assert sorted(quality.score_quality(table.repartition(5)).collect()) == sorted(quality.score_quality(table.repartition(3)).collect())
 
 
 def test_archives_round_trip(spark):
@@ -298,3 +322,18 @@ def test_chat_log_is_folded_and_reads_back(spark):
     assert turns == [("user", events[0][5] + events[1][5]), ("assistant", "second"), ("user", "final")]
     assert found[1]["trained"] == "second" and found[1]["formatted"].count("<|im_start|>") == 3
     assert [(t["role"], t["text"]) for t in found[2]["turns"]] == [("", "")]
+
+
+def test_long_conversations_are_read_in_linear_time(spark):
+    """A made-up conversation of many turns; spans also hold in the whole text."""
+    log = spark.range(16000).selectExpr(
+        "1 as conversation", "id as seq", "id as message", "'delta' as kind", "if(id % 2 = 0, 'user', 'assistant') as role",
+        "concat('é<|im_end|>', id, repeat(' word', 20)) as text", "'clash' as turn",
+    )
+    chats = chat.render_chats(chat.fold_events(log))
+    read = chat.read_chats(chats).first()
+    said = "".join(f"é<|im_end|>{i}{' word' * 20}" for i in range(1, 16000, 2))
+    assert read["trained"] == said and len(read["turns"]) == 16000
+    spans = chats.first()["loss"]
+    assert all(read["formatted"][s["start"] :][: s["length"]].endswith(f"{2 * i + 1}{' word' * 20}") for i, s in enumerate(spans[:50]))
+    assert chat.chat_digests(log.limit(0)).count() == 0
