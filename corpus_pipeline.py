@@ -23,10 +23,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates; repeated rows stay once."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = classes.where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each class of near duplicates; repeated rows stay once.
+
+    Documents are told apart by id and text, so those without an id take part as well.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(keyed, key="_key")
+    others = classes.where("class_id != _key").select("_key").distinct()
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
