@@ -235,8 +235,8 @@ def score_quality(
     share = min(1.0, training_rows / sizes.sum())
     drawn = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = texts.where(drawn).select("text").mapInArrow(_features(good), "good double, shares array<double>")
-    # The sample is bounded; in one sorted partition its sums, and so the scores, are the same in every run.
-    sample = materialize(spark, sample, "quality").coalesce(1).sortWithinPartitions("good", "shares")
+    # The sample is bounded.  Sums of two sorted partitions are the same whichever ends first, and so are the scores.
+    sample = materialize(spark, sample, "quality").repartition(2, "good", "shares").sortWithinPartitions("good", "shares")
     # A document counts as good and as bad, weighted by the probability of each.
     classes = F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label")
     rows = sample.select(array_to_vector("shares").alias("features"), "good", classes)
