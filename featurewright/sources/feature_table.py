@@ -245,6 +245,9 @@ def write_features(
             cond = cond | one
         old = old.where(cond)
     merged = old.join(new.select(*keys), on=keys, how="left_anti").unionByName(new)
+    if parts:
+        # Few files for each partition; a large partition is still shared out over several tasks.
+        merged = merged.hint("rebalance", *parts)
     merged.write.mode("errorifexists").partitionBy(*parts).parquet(f"{staging}/merged")
     staged = spark.read.schema(table.schema).parquet(f"{staging}/merged")
     (
