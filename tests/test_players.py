@@ -76,6 +76,21 @@ def test_unseen_category_gives_zero_indicator(spark):
     assert vals == {"c=a": -1.0, "c=b": -1.0}
 
 
+def test_saved_encoder_keeps_categories_in_a_table(spark, tmp_path):
+    train = spark.createDataFrame([("1", 1.0, "a"), ("2", 3.0, "b"), ("3", None, "b")], "_c0 string, x double, c string")
+    TabularEncoder.fit(train, ["x"], ["c"]).save(f"{tmp_path}/encoder")
+    enc = TabularEncoder.load(spark, f"{tmp_path}/encoder")
+    assert [(r.column, r.value, r.position) for r in enc.categories.orderBy("position").collect()] == [("c", "a", 0), ("c", "b", 1)]
+    test = spark.createDataFrame([("4", None, None), ("5", 3.0, "b")], train.schema)
+    long = enc.transform_long(test, "_c0")
+    found = {(r._c0, r.feature): r.value for r in long.collect()}
+    expected = enc.matrix(test.toPandas())
+    for i, key in enumerate("45"):
+        assert [found[key, f] for f in ("x", "c=a", "c=b")] == pytest.approx(expected[i])
+    # No Python process ever holds the features of many rows.
+    assert "Python" not in long._jdf.queryExecution().toString() and "Pandas" not in long._jdf.queryExecution().toString()
+
+
 def test_feature_plan_roles(spark, sf001):
     roles = {r.column: r.role for r in players.player_feature_plan(spark, sf001).collect()}
     assert roles["POSITION"] == "dropped" and roles["_c0"] == "dropped"
