@@ -113,6 +113,16 @@ def test_linear_shapley_sums_to_logit_difference(spark):
             assert abs(total - (m[i] - m.mean(axis=0)) @ w[k]) < 1e-9
 
 
+def test_sparse_features_hold_only_a_rows_own_categories(spark):
+    train = spark.createDataFrame([(str(i), float(i), f"name {i}") for i in range(50)], "_c0 string, x double, c string")
+    enc = TabularEncoder.fit(train, ["x"], ["c"])
+    rows = enc.transform_sparse(train, ["_c0"]).orderBy(F.col("_c0").cast("int")).collect()
+    dense = enc.matrix(train.toPandas())
+    assert all(r.features.size == 51 and r.features.numNonzeros() <= 2 for r in rows)
+    for i in range(1, 50):  # the same differences between rows
+        assert (rows[i].features.toArray() - rows[0].features.toArray()) == pytest.approx(dense[i] - dense[0])
+
+
 def test_shapley_job_shape(spark, sf001):
     df = players.player_shapley_explain(spark, sf001)
     n_rows = players.player_stratified_split(spark, sf001).count()
