@@ -20,7 +20,7 @@ MODEL_NAME = "taxi_fare_regressor"
 FEATURES = ("trip_distance", "pickup_zip", "dropoff_zip") + tf.PICKUP_FEATURES + tf.DROPOFF_FEATURES
 LABEL = "fare_amount"
 SPLIT_SEED = 123
-PARAMS = {"max_iter": 100, "max_depth": 5, "seed": 0, "max_bins": 1024}
+PARAMS = {"max_iter": 100, "max_depth": 5, "max_bins": 1024}
 
 
 def labeled_rows(training: DataFrame) -> DataFrame:
